@@ -315,3 +315,16 @@ def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.plans.smoothed import smoothed_tf
     tf = smoothed_tf(spark, folder)
     return dense_positions(tf, ["term", "file_id"], "pos").select("pos", "file_id", "term", "tf")
+
+
+def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed term counts of every file (MurmurHash3 buckets, 2^18 of them)."""
+    from tessera.operators.hashing import hashed_counts
+    return hashed_counts(code_corpus(spark, folder).tf)
+
+
+def idf_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed inverse document frequencies fitted on hashed counts, applied to every file."""
+    from tessera.operators.hashing import hashed_counts, hashed_idf
+    corpus = code_corpus(spark, folder)
+    return hashed_idf(hashed_counts(corpus.tf), corpus.n_docs)

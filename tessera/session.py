@@ -9,6 +9,7 @@ local tests).
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module that defines Python UDFs to the workers by value.
+
+    Python workers then need no copy of this package on their path; the
+    functions travel inside the task, as closures do.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
