@@ -51,12 +51,22 @@ def build_model(corpus_cells: DataFrame, vocab: DataFrame, path: str, doc: str =
     """Factorize cells (doc, term, weight) over ``vocab`` and write the model to ``path``."""
     spark = corpus_cells.sparkSession
     ided = corpus_cells.join(vocab.select("term", "term_id"), "term").select(doc, "term_id", "weight")
-    res = truncated_svd(ided, k, row=doc, col="term_id", w="weight")
     vocab.write.mode("error").parquet(f"{path}/vocabulary")
-    (res.col_factors.join(vocab.select("term_id", "term"), "term_id")
-     .select("term_id", "term", "vec").write.mode("error").parquet(f"{path}/term_factors"))
-    res.row_factors.select(doc, "vec").write.mode("error").parquet(f"{path}/doc_factors")
-    sv = spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(res.sigma)], "concept int, sigma double")
+    if ided.isEmpty():
+        # No document has an in-vocabulary term: an empty model.
+        sigma = []
+        spark.createDataFrame([], "term_id bigint, term string, vec array<double>") \
+            .write.mode("error").parquet(f"{path}/term_factors")
+        key_type = dict(corpus_cells.dtypes)[doc]
+        spark.createDataFrame([], f"{doc} {key_type}, vec array<double>") \
+            .write.mode("error").parquet(f"{path}/doc_factors")
+    else:
+        res = truncated_svd(ided, k, row=doc, col="term_id", w="weight")
+        sigma = res.sigma
+        (res.col_factors.join(vocab.select("term_id", "term"), "term_id")
+         .select("term_id", "term", "vec").write.mode("error").parquet(f"{path}/term_factors"))
+        res.row_factors.select(doc, "vec").write.mode("error").parquet(f"{path}/doc_factors")
+    sv = spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sigma)], "concept int, sigma double")
     sv.coalesce(1).write.mode("error").parquet(f"{path}/singular_values")
     return load_model(spark, path, doc)
 
