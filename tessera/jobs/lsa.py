@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators import neighbours as NB
 from tessera.operators import similarity as SIM
 from tessera.operators import terms as TM
 from tessera.operators.svd import vector_sum
@@ -74,6 +75,19 @@ def doc_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
         .select(F.col("qid").alias("file_id"), "rank", F.col("cid").alias("other_id"), "score")
 
 
+def approx_doc_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
+    """For every file, about n files of highest cosine in concept space, in linear work.
+
+    Candidates come from sorted random-hyperplane signatures (see
+    ``tessera.operators.neighbours``); every reported score is the exact
+    cosine of its pair.
+    """
+    m = model(spark, folder)
+    docs = doc_factor_rows(spark, folder)
+    ranked = NB.approx_top_k(docs, n, m.k, id_col="file_id")
+    return ranked.select(F.col("qid").alias("file_id"), "rank", F.col("cid").alias("other_id"), "score")
+
+
 def term_term_topk(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """For every vocabulary term, the n terms of highest cosine of their V S rows."""
     m = model(spark, folder)
