@@ -96,3 +96,33 @@ def test_approx_distinct_terms_within_five_percent(spark, sf001):
     exact = dict(duck(sf001).execute(terms.APPROX_DISTINCT_TERMS_SQL).fetchall())
     for r in terms.approx_distinct_terms(spark, sf001).collect():
         assert abs(r.terms_est - exact[r.repo_id]) <= 0.05 * max(exact[r.repo_id], 1)
+
+
+def test_approx_top_k_recall_against_brute_force(spark):
+    from tessera.operators.neighbours import approx_top_k
+
+    rng = np.random.default_rng(11)
+    centres = rng.standard_normal((40, 16))
+    x = centres[rng.integers(0, 40, 3000)] + 0.3 * rng.standard_normal((3000, 16))
+    x[100:130] = x[100]  # a run of equal vectors, whose ties go to the smallest ids
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    ids = np.arange(3000) * 7 + 3
+    items = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "id bigint, vec array<double>")
+    got = approx_top_k(items, 10, 16, rows_per_partition=6000).collect()
+    s = x @ x.T
+    pos = {int(i): a for a, i in enumerate(ids)}
+    exact = set()
+    for a in range(3000):
+        for j in np.lexsort((ids, -s[a]))[:10]:
+            exact.add((int(ids[a]), int(ids[j])))
+    found = {(r.qid, r.cid) for r in got}
+    assert len(found & exact) >= 0.9 * len(exact)
+    per_q = {}
+    for r in got:
+        assert abs(r.score - s[pos[r.qid], pos[r.cid]]) < 1e-9
+        per_q.setdefault(r.qid, []).append((r.rank, r.score))
+    for rows in per_q.values():
+        rows.sort()
+        assert len(rows) <= 10 and [rk for rk, _ in rows] == list(range(1, len(rows) + 1))
+        assert all(rows[i][1] >= rows[i + 1][1] for i in range(len(rows) - 1))
+    assert [r.cid for r in sorted((r for r in got if r.qid == ids[110]), key=lambda r: r.rank)] == list(ids[100:110])
