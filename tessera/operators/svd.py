@@ -14,9 +14,13 @@ extraction (Halko, Martinsson & Tropp, SIAM Review 2011):
 * the block is checkpointed into the shared checkpoint folder every pass,
   so lineage stays short and a lost executor recomputes one pass at most.
 
-The result is V (term factors), U = A V S^-1 (document factors) and S, with
-the sign of each concept fixed so that the V entry of largest magnitude is
-positive (ties: smaller column id).
+The iteration runs on the shorter side of A: when there are fewer rows than
+columns it factors A^T instead and swaps the factors, so the block that is
+rewritten every pass has min(rows, cols) rows.
+
+The result is V (column factors), U (row factors) and S, with the sign of
+each concept fixed so that the V entry of largest magnitude is positive
+(ties: smaller column id).
 """
 
 from __future__ import annotations
@@ -128,11 +132,16 @@ def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col",
     """
     a = materialize(cells.select(F.col(row).alias("r"), F.col(col).alias("c"),
                                  F.col(w).cast("double").alias("w")), "svd-cells")
-    n_rows = a.select("r").distinct().count()
-    cols = a.select("c").distinct()
-    n_cols = cols.count()
+    sizes = a.agg(F.count_distinct("r").alias("n_rows"), F.count_distinct("c").alias("n_cols")).first()
+    n_rows, n_cols = sizes["n_rows"], sizes["n_cols"]
     if n_rows == 0 or n_cols == 0:
         raise ValueError("matrix has no cells")
+    wide = n_rows < n_cols
+    if wide:
+        # Iterate on A^T: its column side (the rows of A) is the shorter one.
+        a = a.select(F.col("c").alias("r"), F.col("r").alias("c"), "w")
+        n_rows, n_cols = n_cols, n_rows
+    cols = a.select("c").distinct()
     m = min(oversample or 3 * k, n_rows, n_cols)
     q, m = orthonormal_basis(materialize(gaussian_block(cols, "c", m, seed), "svd-start"), m)
     prev = None
@@ -165,11 +174,17 @@ def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col",
     keep[k:] = False
     r = int(keep.sum())
     sigma, wv = sigma[:r], wv[:, :r]
-    v = materialize(times(q, wv), "svd-v")
+    right = times(q, wv)
+    left = times(y, wv @ np.diag(1.0 / sigma))
+    # The sign convention looks at the factor of the original columns.
+    if wide:
+        v, u = materialize(left, "svd-v"), right
+    else:
+        v, u = materialize(right, "svd-v"), left
     signs = _sign_convention(v, r)
-    v_signed = times(v, np.diag(signs))
-    u = times(y, wv @ np.diag(signs / sigma))
-    return SVDResult(sigma, u.withColumnRenamed("key", row), v_signed.withColumnRenamed("key", col), passes)
+    flip = np.diag(signs)
+    return SVDResult(sigma, times(u, flip).withColumnRenamed("key", row),
+                     times(v, flip).withColumnRenamed("key", col), passes)
 
 
 def _sign_convention(v: DataFrame, r: int) -> np.ndarray:

@@ -23,6 +23,28 @@ def test_truncated_svd_matches_numpy(spark):
     assert np.max(np.abs(v.T @ v - np.eye(len(res.sigma)))) < 1e-8
 
 
+def test_truncated_svd_of_wide_matrix_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    a = rng.random((20, 45)) * (rng.random((20, 45)) < 0.3)
+    a[:, 9] = 0.0  # a column with no cells
+    cells = [(i, j, float(a[i, j])) for i in range(20) for j in range(45) if a[i, j] != 0]
+    df = spark.createDataFrame(cells, "row bigint, col bigint, w double")
+    res = truncated_svd(df, 8)
+    s_full = np.linalg.svd(a, compute_uv=False)
+    assert np.max(np.abs(res.sigma - s_full[:8]) / s_full[:8]) < 1e-8
+    v = np.zeros((45, len(res.sigma)))
+    for r in res.col_factors.collect():
+        v[r["col"]] = r["vec"]
+    u = np.zeros((20, len(res.sigma)))
+    for r in res.row_factors.collect():
+        u[r["row"]] = r["vec"]
+    assert np.max(np.abs(v.T @ v - np.eye(len(res.sigma)))) < 1e-8
+    assert np.max(np.abs(a @ v - u * res.sigma)) < 1e-8
+    for j in range(len(res.sigma)):
+        big = np.flatnonzero(np.isclose(np.abs(v[:, j]), np.abs(v[:, j]).max(), rtol=0, atol=1e-12))[0]
+        assert v[big, j] > 0
+
+
 def test_top_k_exact_with_ties(spark):
     vecs = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.6, 0.8]), (5, [-1.0, 0.0])]
     q = spark.createDataFrame(vecs, "qid bigint, vec array<double>")
