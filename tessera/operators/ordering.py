@@ -8,7 +8,9 @@ boundaries (the same idea as Spark's range partitioner, but with the
 boundaries fixed as literals in the plan, so recomputation after a lost
 executor assigns identical buckets), numbers rows inside each bucket, and
 adds the bucket's offset from a per-bucket count that has one row per
-bucket.
+bucket.  The input is written once to the shared folder first, so the
+count, the sample and the numbering read that table instead of recomputing
+the input's lineage three times.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import materialize
+
 
 def _order_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -36,6 +40,7 @@ def dense_positions(df: DataFrame, keys: list[str], name: str = "pos", buckets:
     most) reaches the driver, to pick the bucket boundaries.
     """
     spark = df.sparkSession
+    df = materialize(df, "positions-input")
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
     total = df.count()

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators.ordering import dense_positions
+
 from tessera.functions import text as T
 
 
@@ -67,9 +69,9 @@ def doc_freq(tf: DataFrame) -> DataFrame:
 
 def df_band(df: DataFrame, lo: int = 10, hi: int = 50) -> DataFrame:
     """Terms with lo <= df <= hi, with 1-based pos in order of (df, term)."""
-    band = df.filter(F.col("df").between(lo, hi))
-    w = Window.orderBy("df", "term")
-    return band.select(F.row_number().over(w).cast("bigint").alias("pos"), "term", "df")
+    band = df.filter(F.col("df").between(lo, hi)).select("term", "df")
+    # The band grows with the corpus, so it is numbered in range buckets, not one task.
+    return dense_positions(band, ["df", "term"], "pos").select("pos", "term", "df")
 
 
 def df_top_n(df: DataFrame, n: int = 50000) -> DataFrame:

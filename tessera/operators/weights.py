@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import small_positions
+from tessera.operators.ordering import dense_positions
 
 
 def tfidf_norm(tf: DataFrame, totals: DataFrame, vocab: DataFrame, doc: str = "file_id") -> DataFrame:
@@ -35,10 +35,10 @@ def tfidf_raw(tf: DataFrame, idf: DataFrame, doc: str = "file_id") -> DataFrame:
 def vocabulary(band: DataFrame) -> DataFrame:
     """(term_id, term, df, idf): 0-based ids in ascending term order.
 
-    The band is a bounded vocabulary (its size is what the factorization's
-    memory is planned against), so a single ordered numbering is used.
+    A document-frequency band grows with the corpus (rare identifiers), so
+    ids come from range-bucketed positions rather than one ordered task.
     """
-    numbered = small_positions(band, ["term"], "pos")
+    numbered = dense_positions(band, ["term"], "pos")
     return numbered.select((F.col("pos") - 1).cast("bigint").alias("term_id"), "term", "df", "idf")
 
 
