@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tessera.functions import text as T
+from tessera.operators.dominance import dominance_counts
 from tessera.operators.ordering import dense_positions
 from tessera.sources import tables
 
@@ -42,25 +43,20 @@ SELECT repo_id, path, count(*) AS versions, min(committed_at) AS first_commit,
 FROM v GROUP BY repo_id, path"""
 
 
-def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_report(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Versions delivered after a newer version of the same file, with the number of such newer versions.
 
-    A version is late exactly when some version of its file that was
-    ingested earlier carries a later commit time; a running maximum over
-    the file's versions in ingestion order finds those without pairing
-    versions.  Only the late versions (a small share) are then matched
-    with their file's versions to count the newer ones.
+    A version is late when another version of its file was ingested
+    earlier but committed later.  The count of such versions is a
+    two-dimensional dominance count per (repo_id, path), taken with range
+    buckets over ingestion and commit times so that a file with a huge
+    number of versions is spread over many tasks and no versions are paired.
     """
     versions = _versions(spark, folder, ["repo_id", "path", "committed_at", "ingested_at"])
-    by_ingest = (Window.partitionBy("repo_id", "path").orderBy("ingested_at")
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = versions.withColumn("_newest_before", F.max("committed_at").over(by_ingest))
-    late = flagged.filter(F.col("_newest_before") > F.col("committed_at")).drop("_newest_before")
-    other = versions.select("repo_id", "path", F.col("committed_at").alias("w_c"), F.col("ingested_at").alias("w_i"))
-    pairs = late.join(other, ["repo_id", "path"]).filter(
-        (F.col("w_c") > F.col("committed_at")) & (F.col("w_i") < F.col("ingested_at")))
-    return pairs.groupBy("file_id", "repo_id", "path", "committed_at", "ingested_at").agg(
-        F.count(F.lit(1)).alias("newer"))
+    counted = dominance_counts(versions, "file_id", ["repo_id", "path"], "ingested_at", "committed_at",
+                               "newer", buckets)
+    return counted.filter(F.col("newer") > 0).select(
+        "file_id", "repo_id", "path", "committed_at", "ingested_at", "newer")
 
 
 LATE_DELIVERY_REPORT_SQL = """

@@ -42,28 +42,9 @@ def dense_positions(df: DataFrame, keys: list[str], name: str = "pos", buckets:
     spark = df.sparkSession
     df = materialize(df, "positions-input")
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    total = df.count()
-    if total == 0:
+    if df.isEmpty():
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    want = min(total, n_buckets * sample_rows_per_bucket)
-    sample = (df.sample(False, min(1.0, 2.0 * want / total), seed).select(key_struct.alias("k"))
-              .orderBy("k").limit(want).collect())
-    bounds = []
-    if n_buckets > 1 and sample:
-        step = len(sample) / n_buckets
-        picked = [sample[int(step * i)]["k"] for i in range(1, n_buckets)]
-        seen = set()
-        for b in picked:
-            t = tuple(b)
-            if t not in seen:
-                seen.add(t)
-                bounds.append(b)
-    if bounds:
-        lits = [F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds]
-        bucket = F.size(F.filter(F.array(*lits), lambda b: b <= key_struct))
-    else:
-        bucket = F.lit(0)
+    bucket = range_bucket(df, keys, n_buckets, sample_rows_per_bucket, seed)
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -76,3 +57,36 @@ def dense_positions(df: DataFrame, keys: list[str], name: str = "pos", buckets:
     return (local.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_bucket", "_offset", "_local"))
+
+
+def range_bucket(df: DataFrame, keys: list[str], n_buckets: int, sample_rows_per_bucket: int = 64,
+                 seed: int = 7) -> Column:
+    """Bucket number (0-based, ascending with ``keys``) from boundaries sampled out of ``df``.
+
+    Rows with equal keys always share a bucket, and the boundaries are
+    literals in the plan, so a recomputed task assigns the same buckets.
+    Only ``n_buckets * sample_rows_per_bucket`` sampled keys reach the
+    driver.  ``df`` should be a written table: it is counted and sampled.
+    """
+    key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    if n_buckets <= 1:
+        return F.lit(0)
+    total = df.count()
+    if total == 0:
+        return F.lit(0)
+    want = min(total, n_buckets * sample_rows_per_bucket)
+    sample = (df.sample(False, min(1.0, 2.0 * want / total), seed).select(key_struct.alias("k"))
+              .orderBy("k").limit(want).collect())
+    bounds = []
+    if sample:
+        step = len(sample) / n_buckets
+        seen = set()
+        for i in range(1, n_buckets):
+            b = sample[int(step * i)]["k"]
+            if tuple(b) not in seen:
+                seen.add(tuple(b))
+                bounds.append(b)
+    if not bounds:
+        return F.lit(0)
+    lits = [F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds]
+    return F.size(F.filter(F.array(*lits), lambda b: b <= key_struct))
