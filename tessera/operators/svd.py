@@ -4,7 +4,7 @@ The matrix A is a DataFrame of cells ``(row, col, w)`` (documents x terms).
 The decomposition is randomized subspace iteration with Rayleigh-Ritz
 extraction (Halko, Martinsson & Tropp, SIAM Review 2011):
 
-* a block Q of ``m`` orthonormal column-space vectors is kept as a
+* a block Q of ``m`` (default 6k) orthonormal column-space vectors is kept as a
   DataFrame ``(col, vec)`` -- one row per term, never collected;
 * each pass forms Y = A Q and Z = A^T Y with equi-joins on the cell keys and
   a JVM vector-sum aggregate, then re-orthonormalizes Z through its small
@@ -142,7 +142,11 @@ def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col",
         a = a.select(F.col("c").alias("r"), F.col("r").alias("c"), "w")
         n_rows, n_cols = n_cols, n_rows
     cols = a.select("c").distinct()
-    m = min(oversample or 3 * k, n_rows, n_cols)
+    # Passes times block width (the data each pass moves) stays about the same
+    # as the block widens, while the number of passes, each a fixed set of
+    # jobs, falls: on the TF-IDF matrices here 3k columns need 14 passes and
+    # 6k columns 7 for the same 1e-9 stopping rule.
+    m = min(oversample or 6 * k, n_rows, n_cols)
     q, m = orthonormal_basis(materialize(gaussian_block(cols, "c", m, seed), "svd-start"), m)
     prev = None
     passes = 0

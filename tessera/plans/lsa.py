@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.svd import truncated_svd
 from tessera.plans.corpus import CodeCorpus
-from tessera.session import scratch_path
+from tessera.session import materialize, scratch_path
 
 DEFAULT_K = 100
 
@@ -50,8 +50,11 @@ def build_model(corpus_cells: DataFrame, vocab: DataFrame, path: str, doc: str =
                 k: int = DEFAULT_K) -> LsaModel:
     """Factorize cells (doc, term, weight) over ``vocab`` and write the model to ``path``."""
     spark = corpus_cells.sparkSession
-    ided = corpus_cells.join(vocab.select("term", "term_id"), "term").select(doc, "term_id", "weight")
     vocab.write.mode("error").parquet(f"{path}/vocabulary")
+    # The cells are written once with their term ids, so the emptiness check
+    # and the factorization read that table instead of tokenizing again.
+    ided = materialize(corpus_cells.join(spark.read.parquet(f"{path}/vocabulary").select("term", "term_id"), "term")
+                       .select(doc, "term_id", "weight"), "lsa-cells")
     if ided.isEmpty():
         # No document has an in-vocabulary term: an empty model.
         sigma = []
