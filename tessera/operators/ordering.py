@@ -15,6 +15,8 @@ the input's lineage three times.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,4 +91,18 @@ def range_bucket(df: DataFrame, keys: list[str], n_buckets: int, sample_rows_per
     if not bounds:
         return F.lit(0)
     lits = [F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds]
-    return F.size(F.filter(F.array(*lits), lambda b: b <= key_struct))
+    return _count_at_most(lits, key_struct)
+
+
+def _count_at_most(bounds: list[Column], key: Column) -> Column:
+    """Number of ascending ``bounds`` that are <= ``key``, in about 2 * sqrt(len(bounds)) comparisons.
+
+    Every g-th boundary is compared first; that fixes a run of g - 1
+    boundaries, and only those are compared next.
+    """
+    g = max(1, math.isqrt(len(bounds) - 1) + 1)
+    if g <= 2:
+        return F.size(F.filter(F.array(*bounds), lambda b: b <= key))
+    coarse = F.size(F.filter(F.array(*bounds[g - 1::g]), lambda b: b <= key))
+    run = F.slice(F.array(*bounds), coarse * g + 1, F.lit(g - 1))
+    return coarse * g + F.size(F.filter(run, lambda b: b <= key))
