@@ -99,6 +99,42 @@ def _counter(group_cols: list[str], value_col: str, weight_col: str | None, out_
     return run
 
 
+def _bucketed_counts(cells: DataFrame, group: list[str], x: str, y: str, w: str, t: str, u: str,
+                     name: str, parts: int) -> DataFrame:
+    """Weighted count, per row of ``cells``, of rows with the same group, smaller x and larger y.
+
+    ``t`` and ``u`` are range buckets of (group, x) and (group, y): equal x
+    must never sit in different ``t`` buckets, nor equal y in different ``u``.
+    """
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in cells.schema.fields]
+    a_schema = ", ".join(fields + ["_a long"])
+    # Same x-bucket: exact count, rows in (x, y) order so equal x never counts.
+    with_a = (cells.repartition(parts, *group, t).sortWithinPartitions(*group, t, x, y)
+              .mapInPandas(_counter([*group, t], y, w, "_a"), a_schema))
+    # Same y-bucket, smaller x-bucket: rows in (x-bucket, y) order.
+    with_ab = (with_a.repartition(parts, *group, u).sortWithinPartitions(*group, u, t, y)
+               .mapInPandas(_counter([*group, u], y, w, "_b"), a_schema + ", _b long"))
+    # Smaller x-bucket and larger y-bucket: weighted count over the grid of cells.
+    grid = (cells.groupBy(*group, t, u).agg(F.sum(w).alias("_n"))
+            .repartition(parts, *group).sortWithinPartitions(*group, t, u))
+    g_types = ", ".join(f for f, c in zip(fields, cells.schema.fields) if c.name in group)
+    s_cells = grid.mapInPandas(_counter(group, u, "_n", "_s"),
+                               f"{g_types}, {t} int, {u} int, _n long, _s long").drop("_n")
+    return (with_ab.join(s_cells, [*group, t, u])
+            .withColumn(name, F.col("_a") + F.col("_b") + F.col("_s")).drop("_a", "_b", "_s"))
+
+
+def _tie_counts(cells: DataFrame, group: list[str], x: str, y: str, w: str, name: str,
+                n_buckets: int, parts: int) -> DataFrame:
+    """Weighted dominance counts where x and y have few equal values per group (bucket numbers)."""
+    tb = range_bucket(cells, [*group, x], n_buckets)
+    ub = range_bucket(cells, [*group, y], n_buckets)
+    cols = list(dict.fromkeys([*group, x, y, w, "_x", "_y"]))
+    tagged = cells.select(*cols).withColumn("_tt", tb.cast("int")).withColumn("_uu", ub.cast("int"))
+    return _bucketed_counts(tagged, group, x, y, w, "_tt", "_uu", name, parts).select(
+        *[c for c in group if c not in ("_x", "_y")], "_x", "_y", name)
+
+
 def dominance_counts(df: DataFrame, key: str, group: list[str], x: str, y: str, name: str = "dominating",
                      buckets: int | None = None) -> DataFrame:
     """Rows (key, *group, x, y, name): ``name`` counts rows of the same group with smaller x and larger y.
@@ -106,6 +142,13 @@ def dominance_counts(df: DataFrame, key: str, group: list[str], x: str, y: str,
     ``key`` must be unique and non-null per row.  ``x`` and ``y`` are
     integers or timestamps (taken in microseconds).  Rows with a null in
     ``group``, ``x`` or ``y`` neither count nor are counted and are left out.
+
+    Rows are first collapsed into weighted cells of equal (group, x, y), so
+    bucket keys are unique and even a value shared by most rows is spread
+    over buckets.  Rows of equal x (or equal y) may then sit in different
+    buckets, where the bucketed count wrongly includes them; two correction
+    counts remove them, each a dominance count over bucket numbers inside
+    one tie, where equal values are bounded by the bucket size.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -114,33 +157,28 @@ def dominance_counts(df: DataFrame, key: str, group: list[str], x: str, y: str,
     for c in [*group, x, y]:
         valid = valid & F.col(c).isNotNull()
     base = materialize(
-        df.filter(valid).select(key, *group, F.unix_micros(F.col(x).cast("timestamp")).alias("_x")
-                                   if _is_time(df, x) else F.col(x).cast("long").alias("_x"),
-                                   F.unix_micros(F.col(y).cast("timestamp")).alias("_y")
-                                   if _is_time(df, y) else F.col(y).cast("long").alias("_y")),
-        "dominance-input")
-    tb = range_bucket(base, [*group, "_x"], n_buckets)
-    ub = range_bucket(base, [*group, "_y"], n_buckets)
-    tagged = base.withColumn("_t", tb.cast("int")).withColumn("_u", ub.cast("int"))
-    schema_cols = [f"{f.name} {f.dataType.simpleString()}" for f in base.schema.fields]
-
-    # Same x-bucket: exact count, rows in (x, y) order so equal x never counts.
-    a_schema = ", ".join(schema_cols + ["_t int", "_u int", "_a long"])
-    with_a = (tagged.repartition(parts, *group, "_t").sortWithinPartitions(*group, "_t", "_x", "_y")
-              .mapInPandas(_counter([*group, "_t"], "_y", None, "_a"), a_schema))
-    # Same y-bucket, smaller x-bucket: rows in (x-bucket, y) order.
-    b_schema = a_schema + ", _b long"
-    with_ab = (with_a.repartition(parts, *group, "_u").sortWithinPartitions(*group, "_u", "_t", "_y")
-               .mapInPandas(_counter([*group, "_u"], "_y", None, "_b"), b_schema))
-    # Smaller x-bucket and larger y-bucket: weighted count over the grid of cells.
-    grid = (tagged.groupBy(*group, "_t", "_u").agg(F.count(F.lit(1)).alias("_n"))
-            .repartition(parts, *group).sortWithinPartitions(*group, "_t", "_u"))
-    g_types = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in base.schema.fields if f.name in group])
-    cells = grid.mapInPandas(_counter(group, "_u", "_n", "_s"),
-                             f"{g_types}, _t int, _u int, _n long, _s long").drop("_n")
-    return (with_ab.join(cells, [*group, "_t", "_u"])
-            .select(key, *group, _restore(df, x, "_x"), _restore(df, y, "_y"),
-                    (F.col("_a") + F.col("_b") + F.col("_s")).alias(name)))
+        df.filter(valid).select(key, *group, _as_long(df, x, "_x"), _as_long(df, y, "_y")), "dominance-input")
+    cells = materialize(base.groupBy(*group, "_x", "_y").agg(F.count(F.lit(1)).alias("_w")), "dominance-cells")
+    tb = range_bucket(cells, [*group, "_x", "_y"], n_buckets)
+    ub = range_bucket(cells, [*group, "_y", "_x"], n_buckets)
+    tagged = materialize(cells.withColumn("_t", tb.cast("int")).withColumn("_u", ub.cast("int")),
+                         "dominance-buckets")
+    cell_key = [*group, "_x", "_y"]
+    main = _bucketed_counts(tagged, group, "_x", "_y", "_w", "_t", "_u", "_c", parts).select(*cell_key, "_c")
+    # Equal y, earlier x-bucket, later y-bucket: counted by the grid although y is not larger.
+    same_y = _tie_counts(tagged, [*group, "_y"], "_t", "_u", "_w", "_e1", n_buckets, parts)
+    # Equal x, earlier x-bucket, larger y: counted although x is not smaller.
+    same_x = _tie_counts(tagged, [*group, "_x"], "_t", "_y", "_w", "_e2", n_buckets, parts)
+    per_cell = (main.join(same_y, cell_key).join(same_x, cell_key)
+                .select(*cell_key, (F.col("_c") - F.col("_e1") - F.col("_e2")).alias(name)))
+    return (base.join(per_cell, cell_key)
+            .select(key, *group, _restore(df, x, "_x"), _restore(df, y, "_y"), name))
+
+
+def _as_long(df: DataFrame, col: str, alias: str):
+    if _is_time(df, col):
+        return F.unix_micros(F.col(col).cast("timestamp")).alias(alias)
+    return F.col(col).cast("long").alias(alias)
 
 
 def _restore(df: DataFrame, col: str, micros: str):

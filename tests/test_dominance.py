@@ -45,3 +45,17 @@ def test_dominance_counts_match_brute_force(spark, buckets):
     got = dominance_counts(df, "id", ["repo", "path"], "x", "y", "n", buckets).collect()
     assert {r["id"]: r["n"] for r in got} == want
     assert {(r["id"], r["x"], r["y"]) for r in got} == {(r[0], r[3], r[4]) for r in rows if r[0] in want}
+
+
+@pytest.mark.parametrize("buckets", [4, 9])
+def test_dominance_counts_with_one_value_holding_a_third_of_rows(spark, buckets):
+    rnd = random.Random(11)
+    rows = []
+    for k in range(300):
+        x = 7 if k % 3 == 0 else rnd.randint(0, 15)
+        y = 5 if k % 3 == 1 else rnd.randint(0, 15)
+        rows.append((k, "g", x, y))
+    df = spark.createDataFrame(rows, "id long, g string, x long, y long")
+    want = {r[0]: sum(1 for w in rows if w[2] < r[2] and w[3] > r[3]) for r in rows}
+    got = dominance_counts(df, "id", ["g"], "x", "y", "n", buckets).collect()
+    assert {r["id"]: r["n"] for r in got} == want
