@@ -91,6 +91,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class ScratchTables:
+    """Intermediate tables of one job in the shared folder, deleted when the ``with`` block ends.
+
+    A result that outlives the block must not read them: write it with
+    :func:`materialize` inside the block and return that.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back."""
+        path = scratch_path(self.spark, name)
+        self.paths.append(path)
+        df.write.mode("error").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error) -> None:
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(conf).delete(place, True)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module that defines Python UDFs to the workers by value.
 
