@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_columns
-from tessera.session import materialize
+from tessera.session import ScratchTables, materialize
 
 WINDOW = 10
 LISTS = 2           # posting lists intersected per window: its rarest terms
@@ -50,16 +50,18 @@ def windows_of(benchmark: DataFrame, item: str, text: str, size: int) -> tuple[D
     return cut.select("window", "words").dropDuplicates(["window"]), cut.select("window", "item").distinct()
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                  item_text: str = "text", size: int = WINDOW, near_share: float = NEAR_SHARE) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, scratch: ScratchTables, key: str = "doc_id", text: str = "text", item: str = "item_id",
+                  item_text: str = "text", size: int = WINDOW, shortest: int = 1, near_share: float = NEAR_SHARE) -> DataFrame:
     """Matches of benchmark windows in documents: k1, k2, start, length, window, exact, item.
 
     ``exact`` tells a phrase from a proximity match, where most of the window's
-    words stand around its rarest term.  Documents are named by the keys that
+    words stand around its rarest term.  Benchmark texts of fewer than ``size``
+    words are one window, if they have ``shortest`` at least.  Documents are named by the keys that
     :func:`keyed` gives them; repeated rows are searched once.
     """
     windows, holders = windows_of(benchmark, item, item_text, size)
-    windows = materialize(windows, "benchmark-windows")
+    windows = windows.filter(F.size("words") >= shortest)
+    windows = scratch.write(windows, "benchmark-windows")
     documents = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text")
 
     terms = windows.select(F.explode("words").alias("term")).distinct()
@@ -69,7 +71,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     ranked = (windows.select("window", F.posexplode("words").alias("place", "term")).join(rarity, "term", "left")
               .groupBy("window").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "place", "term"))).alias("by")))
     # A window with a term that no document holds can't occur; near matches need its rarest occurring one.
-    lists = materialize(ranked.withColumn("by", F.expr("filter(by, t -> t.n > 0)"))
+    lists = scratch.write(ranked.withColumn("by", F.expr("filter(by, t -> t.n > 0)"))
                         .select("window", F.expr(f"least(size(by), {LISTS})").alias("lists"), F.posexplode(F.slice("by", 1, LISTS)).alias("rank", "t"))
                         .select("window", "lists", "rank", "t.place", "t.term"), "window-terms")
 
@@ -95,18 +97,30 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     One row per input row.  A null text has no words and no hits; a benchmark
     text without words matches nothing.
     """
-    found = materialize(find_passages(docs, benchmark, key, text, **options), "benchmark-matches")
-    exact = found.filter("exact")
-    hit = (exact.select("k1", "k2", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
-           .groupBy("k1", "k2").agg(F.count("*").alias("n_hit")))
-    items = found.groupBy("k1", "k2", "item").agg(F.max("exact").alias("exact")).groupBy("k1", "k2").agg(
-        F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
-        F.count(F.when(~F.col("exact"), 1)).alias("n_near"))
-    rows = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text").select(
-        F.col("doc").alias(key), "k1", "k2", F.size(words_of("text")).cast("long").alias("n_words"))
-    return (rows.join(items.join(hit, ["k1", "k2"], "left"), ["k1", "k2"], "left")
+    with ScratchTables(docs.sparkSession) as scratch:
+        found = scratch.write(find_passages(docs, benchmark, scratch, key, text, **options), "benchmark-matches")
+        exact = found.filter("exact")
+        hit = (exact.select("k1", "k2", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
+               .groupBy("k1", "k2").agg(F.count("*").alias("n_hit")))
+        items = found.groupBy("k1", "k2", "item").agg(F.max("exact").alias("exact")).groupBy("k1", "k2").agg(
+            F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
+            F.count(F.when(~F.col("exact"), 1)).alias("n_near"))
+        rows = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text").select(
+            F.col("doc").alias(key), "k1", "k2", F.size(words_of("text")).cast("long").alias("n_words"))
+        return materialize(
+            rows.join(items.join(hit, ["k1", "k2"], "left"), ["k1", "k2"], "left")
             .select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near")))
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near")),
+            "contamination")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that hold no window of a benchmark text word for word."""
+    with ScratchTables(docs.sparkSession) as scratch:
+        found = find_passages(docs, benchmark, scratch, key, text, **options).filter("exact").select("k1", "k2").distinct()
+        found = materialize(found, "contaminated-rows")
+    row = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"))
+    return keyed(row, "text").join(found, ["k1", "k2"], "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.llm.tables import read_columns
 from tessera.llm.textbuf import LOWER, hash_spans, mix, text_pieces, word_spans
-from tessera.session import materialize
+from tessera.session import ScratchTables, materialize
 
 PART_WORDS = 4     # 64-bit words of one sketch part
 SKETCH_WORDS = 16  # 64-bit words of the sketch that pairs are compared by first
@@ -206,31 +206,31 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def class_links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
+def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: ScratchTables) -> DataFrame:
     """(node, root): components of the classes that have links to others."""
     same_key = Window.partitionBy("key")
-    met = materialize(class_keys(docs, how).withColumn("first", F.min("class").over(same_key))
+    met = scratch.write(class_keys(docs, how).withColumn("first", F.min("class").over(same_key))
                       .withColumn("last", F.max("class").over(same_key)).filter("first != last").select("key", "class", "first"), "shared-parts")
     one = classes.select("class", "n", F.col("sketch").alias("s")).dropDuplicates(["class"])
     other = one.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "pairs")
+        pairs = scratch.write(pairs, "pairs")
         sets = class_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), how)
-        return materialize(verified(pairs, materialize(sets, "shingle-sets"), how.percent), "links")
+        return scratch.write(verified(pairs, scratch.write(sets, "shingle-sets"), how.percent), "links")
 
     tried = met.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
     links = linked(tried.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b"))
-    roots = components(links)
+    roots = components(links, scratch)
 
     placed = (met.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
               .select("key", "class", F.coalesce("root", "class").alias("root")))
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).filter("low != high and members > 2")
-    open_ = materialize(placed.join(apart.select("key"), "key").join(one, "class"), "open-parts")
+    open_ = scratch.write(placed.join(apart.select("key"), "key").join(one, "class"), "open-parts")
     facing = open_.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"), F.col("root").alias("other"))
     rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return components(links.union(linked(rest)))
+    return components(links.union(linked(rest)), scratch)
 
 
 def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -241,12 +241,28 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity(), key:
     row is repeated.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    classes = materialize(text_classes(docs, how), "text-classes")
-    roots = class_links(docs, classes, how).withColumnRenamed("node", "class")
-    rows = classes.join(roots, "class", "left").select("doc", "n", F.coalesce("root", "class").alias("root"))
-    least = rows.filter("n > 0").groupBy("root").agg(F.min("doc").alias("least"))
-    return rows.join(least, "root", "left").select(
-        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"))
+    with ScratchTables(docs.sparkSession) as scratch:
+        classes = scratch.write(text_classes(docs, how), "text-classes")
+        roots = class_links(docs, classes, how, scratch).withColumnRenamed("node", "class")
+        rows = classes.join(roots, "class", "left").select("doc", "n", F.coalesce("root", "class").alias("root"))
+        least = rows.filter("n > 0").groupBy("root").agg(F.min("doc").alias("least"))
+        return materialize(rows.join(least, "root", "left").select(
+            F.col("doc").alias(key), F.col("n").alias("n_shingles"),
+            F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id")), "near-duplicates")
+
+
+def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the row of the smallest key of each group stays.
+
+    All texts without words stay.  Of several rows with that key one stays.
+    """
+    groups = near_duplicate_groups(docs, how, key, text)
+    stays = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("staying_key")).agg(
+        F.count("*").alias("staying_rows"), F.max("n_shingles").alias("staying_size"))
+    rows = docs.join(stays, F.col(key).eqNullSafe(F.col("staying_key")))
+    repeated = (F.col("staying_rows") > 1) & (F.col("staying_size") > 0)
+    single = rows.filter(~repeated).select(docs.columns)
+    return single.unionByName(rows.filter(repeated).select(docs.columns).dropDuplicates([key]))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
