@@ -30,7 +30,9 @@ from tessera.llm.textbuf import LOWER, hash_spans, mix, text_pieces, word_spans
 from tessera.session import ScratchTables, materialize
 
 PART_WORDS = 4     # 64-bit words of one sketch part
+ORDERS = 8         # a power of two: ways to choose the member that the others are compared with
 SKETCH_WORDS = 16  # 64-bit words of the sketch that pairs are compared by first
+FOLDED_WORDS = 4   # of its short form, which goes where there are many rows
 # Classes whose sets are needed are sent to the executors up to this number, and joined by a shuffle beyond it.
 BROADCAST_CLASSES = 4_000_000
 
@@ -127,9 +129,20 @@ def whole_sketches(grams: np.ndarray, rows: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(bits[:, w]) for w in range(SKETCH_WORDS)], [f"w{w}" for w in range(SKETCH_WORDS)])
 
 
-def may_be_linked(percent: int) -> Column:
+def folded(sketch: str) -> Column:
+    """A shorter sketch: words laid over each other, so that each shingle still flips one bit."""
+    def word(w: int) -> Column:
+        laid = F.col(f"{sketch}.w{w}")
+        for v in range(w + FOLDED_WORDS, SKETCH_WORDS, FOLDED_WORDS):
+            laid = laid.bitwiseXOR(F.col(f"{sketch}.w{v}"))
+        return laid.alias(f"w{w}")
+
+    return F.struct(*map(word, range(FOLDED_WORDS)))
+
+
+def may_be_linked(percent: int, words: int = SKETCH_WORDS) -> Column:
     """Condition on sizes (n, m) and sketches (s, t) that every linked pair meets."""
-    differ = sum((F.bit_count(F.col(f"s.w{w}").bitwiseXOR(F.col(f"t.w{w}"))) for w in range(SKETCH_WORDS)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"s.w{w}").bitwiseXOR(F.col(f"t.w{w}"))) for w in range(words)), F.lit(0))
     return (percent * F.greatest("n", "m") <= 100 * F.least("n", "m")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
@@ -209,8 +222,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: ScratchTables) -> DataFrame:
     """(node, root): components of the classes that have links to others."""
     same_key = Window.partitionBy("key")
-    met = scratch.write(class_keys(docs, how).withColumn("first", F.min("class").over(same_key))
-                      .withColumn("last", F.max("class").over(same_key)).filter("first != last").select("key", "class", "first"), "shared-parts")
+    # The member that the others are compared with differs from part to part, so that
+    # a text is compared with several of a large group.
+    by_chance = F.struct(F.xxhash64("class", F.col("key").bitwiseAND(ORDERS - 1)), "class")
+    met = scratch.write(class_keys(docs, how).withColumn("first", F.min(by_chance).over(same_key))
+                        .withColumn("last", F.max(by_chance).over(same_key)).filter("first != last")
+                        .select("key", "class", F.col("first.class").alias("first")), "shared-parts")
     one = classes.select("class", "n", F.col("sketch").alias("s")).dropDuplicates(["class"])
     other = one.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"))
 
@@ -219,17 +236,19 @@ def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: S
         sets = class_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), how)
         return scratch.write(verified(pairs, scratch.write(sets, "shingle-sets"), how.percent), "links")
 
-    tried = met.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
+    tried = met.filter("class != first").select(F.least("first", "class").alias("a"), F.greatest("first", "class").alias("b")).distinct()
     links = linked(tried.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b"))
     roots = components(links, scratch)
 
-    placed = (met.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
-              .select("key", "class", F.coalesce("root", "class").alias("root")))
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")).filter("low != high and members > 2")
-    open_ = scratch.write(placed.join(apart.select("key"), "key").join(one, "class"), "open-parts")
+    ends = [f(F.coalesce("root", "class")).over(same_key) for f in (F.min, F.max)]
+    apart = (met.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
+             .select("key", "class", F.coalesce("root", "class").alias("root"), ends[0].alias("low"), ends[1].alias("high"), F.count("*").over(same_key).alias("members"))
+             .filter("low != high and members > 2").select("key", "class", "root"))
+    open_ = scratch.write(apart.join(one.select("class", "n", folded("s").alias("s")), "class"), "open-parts")
     facing = open_.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"), F.col("root").alias("other"))
-    rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent))
+    rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent, FOLDED_WORDS))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = rest.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b")
     return components(links.union(linked(rest)), scratch)
 
 
