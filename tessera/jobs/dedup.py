@@ -28,38 +28,36 @@ def _term_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return pairs, corpus.df
 
 
-def _verify(cands: DataFrame, pairs: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+def _verify(cands: DataFrame, pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     inter = (cands.join(pairs.withColumnRenamed("file_id", "file_a"), "file_a")
              .join(pairs.withColumnRenamed("file_id", "file_b"), ["file_b", "term"])
              .groupBy("file_a", "file_b").agg(F.count(F.lit(1)).alias("inter")))
     j = (inter.join(sizes.select(F.col("file_id").alias("file_a"), F.col("n").alias("na")), "file_a")
          .join(sizes.select(F.col("file_id").alias("file_b"), F.col("n").alias("nb")), "file_b")
          .withColumn("jaccard", F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))))
-    return j.filter(F.col("jaccard") >= threshold).select("file_a", "file_b", "jaccard")
+    return j.filter(100 * F.col("inter") >= percent * (F.col("na") + F.col("nb") - F.col("inter"))).select("file_a", "file_b", "jaccard")
 
 
-def near_duplicate_files(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
-    """All pairs of files (a < b) whose term sets have Jaccard similarity >= ``threshold``."""
+def near_duplicate_files(spark: SparkSession, folder: str, percent: int = 90) -> DataFrame:
+    """All pairs of files (a < b) whose term sets have a Jaccard similarity of ``percent`` / 100 or more."""
     pairs, df = _term_sets(spark, folder)
     sizes = pairs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     ordered = pairs.join(df, "term").join(sizes, "file_id")
     w = Window.partitionBy("file_id").orderBy("df", "term")
-    # Prefix length |s| - ceil(t |s|) + 1, with ceil computed exactly for t = p/q.
-    num, den = threshold.as_integer_ratio()
-    need = F.floor((F.col("n") * num + den - 1) / den)
+    # Prefix length |s| - ceil(t |s|) + 1, in whole numbers throughout.
+    need = F.expr(f"(n * {percent} + 99) div 100")
     prefix = (ordered.withColumn("pos", F.row_number().over(w))
               .filter(F.col("pos") <= F.col("n") - need + 1).select("file_id", "term", "n"))
     a = prefix.select(F.col("file_id").alias("file_a"), "term", F.col("n").alias("na"))
     b = prefix.select(F.col("file_id").alias("file_b"), "term", F.col("n").alias("nb"))
     cands = (a.join(b, "term").filter(F.col("file_a") < F.col("file_b"))
-             .filter((F.col("na") * num <= F.col("nb") * den) & (F.col("nb") * num <= F.col("na") * den))
+             .filter((F.col("na") * percent <= F.col("nb") * 100) & (F.col("nb") * percent <= F.col("na") * 100))
              .select("file_a", "file_b").distinct())
-    return _verify(cands, pairs, sizes, threshold)
-
+    return _verify(cands, pairs, sizes, percent)
 
 
 def approx_near_duplicates(spark: SparkSession, folder: str, bands: int = 20, rows: int = 3,
-                           report_threshold: float = 0.8) -> DataFrame:
+                           report_percent: int = 80) -> DataFrame:
     """Pairs of files with nearly equal term sets found by MinHash banding, verified exactly.
 
     With 20 bands of 3 hashes, a pair of Jaccard 0.9 is missed with
@@ -76,7 +74,7 @@ def approx_near_duplicates(spark: SparkSession, folder: str, bands: int = 20, ro
     a = sig.select(F.col("file_id").alias("file_a"), "band", "key")
     b = sig.select(F.col("file_id").alias("file_b"), "band", "key")
     cands = a.join(b, ["band", "key"]).filter(F.col("file_a") < F.col("file_b")).select("file_a", "file_b").distinct()
-    return _verify(cands, pairs, sizes, report_threshold)
+    return _verify(cands, pairs, sizes, report_percent)
 
 
 def event_props_pairs(spark: SparkSession, folder: str) -> DataFrame:

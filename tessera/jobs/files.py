@@ -126,7 +126,7 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     n_lines = F.when(F.col("empty"), 0).when(F.col("ends_lf"), F.size("p") - 1).otherwise(F.size("p"))
     exploded = pieces.select("file_id", n_lines.alias("n"), F.size("p").alias("np"), F.posexplode("p").alias("i", "line"))
     kept = exploded.filter(F.col("i") < F.col("n"))
-    line = F.when(F.col("i") < F.col("np") - 1, F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
+    line = F.when(F.col("i") < F.col("np") - 1, F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
     return kept.select("file_id", (F.col("i") + 1).cast("int").alias("line_no"), line.alias("line"))
 
 

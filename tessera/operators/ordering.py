@@ -77,8 +77,8 @@ def range_bucket(df: DataFrame, keys: list[str], n_buckets: int, sample_rows_per
     if total == 0:
         return F.lit(0)
     want = min(total, n_buckets * sample_rows_per_bucket)
-    sample = (df.sample(False, min(1.0, 2.0 * want / total), seed).select(key_struct.alias("k"))
-              .orderBy("k").limit(want).collect())
+    sample = (df.sample(False, min(1.0, want / total), seed).select(key_struct.alias("k"))
+              .orderBy("k").collect())
     bounds = []
     if sample:
         step = len(sample) / n_buckets

@@ -13,16 +13,15 @@ def _apply(spark, fn, values):
 
 def test_camel_split_examples(spark):
     cases = {
-        "lowercase": "lowercase", "Class": "Class", "MyClass": "My Class", "HTML": "HTML",
-        "PDFLoader": "PDF Loader", "AString": "A String", "SimpleXMLParser": "Simple XML Parser",
-        "caseCamel": "case Camel",
+        "plain": "plain", "Invoice": "Invoice", "openPort": "open Port", "URL": "URL", "readJSONFile": "read JSON File",
+        "XRay": "X Ray", "utf8Reader": "utf8 Reader", "": "",
     }
     assert _apply(spark, T.camel_split, list(cases)) == list(cases.values())
 
 
 def test_strip_comments_state_machine(spark):
     cases = [
-        ("jatin //first name\n agarwal/*last name*/", "jatin \n agarwal"),
+        ("int n; // how many\n n++/* one more */;", "int n; \n n++;"),
         ("a/**/b", "ab"),
         ('x="/*no*/";', 'x="/*no*/";'),
         ('"a\\"//b"', '"a\\"//b"'),
