@@ -232,8 +232,13 @@ def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: S
         return scratch.write(verified(pairs, scratch.write(sets, "shingle-sets"), how.percent), "links")
 
     tried = met.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
-    links = linked(tried.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b"))
+    tried = scratch.write(tried.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b"), "candidates")
+    # One pair for each class settles most of them; the others count only where it leaves them apart.
+    links = linked(tried.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     roots = components(links, scratch)
+    left = (tried.join(roots.select(F.col("node").alias("a"), F.col("root").alias("x")), "a", "left")
+            .join(roots.select(F.col("node").alias("b"), F.col("root").alias("y")), "b", "left")
+            .filter(F.coalesce("x", "a") != F.coalesce("y", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
     ends = [f(F.coalesce("root", "class")).over(same_key) for f in (F.min, F.max)]
     apart = (met.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
@@ -244,7 +249,7 @@ def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: S
     rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent, FOLDED_WORDS))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     rest = rest.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b")
-    return components(links.union(linked(rest)), scratch)
+    return components(links.union(linked(rest.union(left).distinct())), scratch)
 
 
 def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
