@@ -179,8 +179,8 @@ def class_keys(docs: DataFrame, how: Similarity) -> DataFrame:
 
 def class_sets(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
     """(class, grams) of the wanted classes, the set packed as sorted 64-bit hashes."""
-    few = wanted.count() <= BROADCAST_CLASSES
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(wanted.toPandas()["class"].to_numpy(np.int64)) if few else None)
+    if wanted.count() <= BROADCAST_CLASSES:
+        wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -188,15 +188,13 @@ def class_sets(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame
             for _, _, data, offsets in text_pieces(batch.column(1)):
                 grams, rows = shingle_sets(data, offsets, how.words)
                 names = set_classes(grams, rows)
-                take = np.arange(len(names)) if sent.value is None else np.flatnonzero(np.isin(names, sent.value))
-                take = [i for i in take.tolist() if names[i] not in seen and not seen.add(names[i])]
+                take = [i for i, name in enumerate(names.tolist()) if name not in seen and not seen.add(name)]
                 for a in range(0, len(take), 500):
                     part = take[a:a + 500]
                     yield pa.RecordBatch.from_arrays([pa.array(names[part]), pa.array([grams[rows[i]:rows[i + 1]].tobytes() for i in part], pa.binary())],
                                                      ["class", "grams"])
 
-    found = docs.mapInArrow(run, "class long, grams binary")
-    return (found if few else found.join(wanted, "class", "left_semi")).dropDuplicates(["class"])
+    return docs.mapInArrow(run, "class long, grams binary").join(wanted, "class", "left_semi").dropDuplicates(["class"])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
