@@ -5,7 +5,8 @@ shingle flips one bit of a bit sketch, so the number of bits in which two
 sketches differ is at most the number of shingles in which the sets differ.
 Texts meet only within bands of similar set size.  There the sketch has more
 parts than a linked pair can differ in, so such a pair agrees in a whole part:
-texts are joined on equal parts and then compared exactly.
+texts are joined on equal parts and then compared exactly.  A part has 2**64
+bits, so few are set; it is kept as their number and the XOR of their positions.
 
 Texts with equal sets are one class.  A part shared by many classes is not
 expanded into all pairs: its members are first compared with one of them, and
@@ -29,7 +30,7 @@ from tessera.llm.tables import read_columns
 from tessera.llm.textbuf import LOWER, hash_spans, mix, text_pieces, word_spans
 from tessera.session import ScratchTables, materialize
 
-PART_WORDS = 4     # 64-bit words of one sketch part
+SHINGLES_A_PART = 2.5  # at least so many on average, as far as the threshold allows: empty parts are equal in all texts
 SKETCH_WORDS = 16  # 64-bit words of the sketch that pairs are compared by first
 FOLDED_WORDS = 4   # of its short form, which goes where there are many rows
 # Classes whose sets are needed are sent to the executors up to this number, and joined by a shuffle beyond it.
@@ -45,9 +46,10 @@ class Similarity(NamedTuple):
 
 def band_starts(percent: int, largest: int) -> np.ndarray:
     """First sizes of the bands; a linked pair's sizes lie in one band or in two adjacent ones."""
+    growth = percent / max(100 - percent, 1) / (1.25 * SHINGLES_A_PART)
     starts = [1]
-    while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, -(-starts[-1] * 10_000 // percent**2)))
+    while (last := starts[-1]) <= largest:
+        starts.append(max(last + 1, -(-last * 100 // percent), min(int(last * growth), -(-last * 10_000 // percent**2))))
     return np.array(starts)
 
 
@@ -100,19 +102,16 @@ def sketch_keys(grams: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.n
         at = np.repeat(rows[take] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         g = grams[at]
         part = np.repeat(first, n) + ((g >> np.uint64(32)) % np.repeat(parts, n).astype(np.uint64)).astype(np.int64)
-        bits = np.zeros(int(parts.sum()) * PART_WORDS, np.uint64)
-        bit = mix(g)
-        np.bitwise_xor.at(bits, part * PART_WORDS + (bit >> np.uint64(62)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
-        bits = bits.reshape(-1, PART_WORDS)
+        positions = np.zeros(int(parts.sum()), np.uint64)
+        np.bitwise_xor.at(positions, part, mix(g))
         owner = np.repeat(np.arange(len(take)), parts)
         number = np.arange(len(owner)) - first[owner]
-        weight = np.bitwise_count(bits).sum(1, dtype=np.int64)
+        weight = np.bincount(part, minlength=len(owner))
         thin = np.argsort(owner * 1024 + np.minimum(weight, 1023))
         keep = np.zeros(len(owner), bool)
         keep[thin[number >= spare[owner]]] = True
         key = mix((band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
-        for w in range(PART_WORDS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bits[:, w])
+        key = mix(mix(key + weight.astype(np.uint64)) ^ positions)
         keys.append(key[keep].view(np.int64))
         owners.append(take[owner[keep]])
     return np.concatenate(keys), np.concatenate(owners)
