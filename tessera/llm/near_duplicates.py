@@ -32,7 +32,6 @@ from tessera.session import ScratchTables, materialize
 
 SHINGLES_A_PART = 2.5  # at least so many on average, as far as the threshold allows: empty parts are equal in all texts
 SKETCH_WORDS = 16  # 64-bit words of the sketch that pairs are compared by first
-FOLDED_WORDS = 4   # of its short form, which goes where there are many rows
 # Classes whose sets are needed are sent to the executors up to this number, and joined by a shuffle beyond it.
 BROADCAST_CLASSES = 4_000_000
 
@@ -127,20 +126,9 @@ def whole_sketches(grams: np.ndarray, rows: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(bits[:, w]) for w in range(SKETCH_WORDS)], [f"w{w}" for w in range(SKETCH_WORDS)])
 
 
-def folded(sketch: str) -> Column:
-    """A shorter sketch: words laid over each other, so that each shingle still flips one bit."""
-    def word(w: int) -> Column:
-        laid = F.col(f"{sketch}.w{w}")
-        for v in range(w + FOLDED_WORDS, SKETCH_WORDS, FOLDED_WORDS):
-            laid = laid.bitwiseXOR(F.col(f"{sketch}.w{v}"))
-        return laid.alias(f"w{w}")
-
-    return F.struct(*map(word, range(FOLDED_WORDS)))
-
-
-def may_be_linked(percent: int, words: int = SKETCH_WORDS) -> Column:
+def may_be_linked(percent: int) -> Column:
     """Condition on sizes (n, m) and sketches (s, t) that every linked pair meets."""
-    differ = sum((F.bit_count(F.col(f"s.w{w}").bitwiseXOR(F.col(f"t.w{w}"))) for w in range(words)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"s.w{w}").bitwiseXOR(F.col(f"t.w{w}"))) for w in range(SKETCH_WORDS)), F.lit(0))
     return (percent * F.greatest("n", "m") <= 100 * F.least("n", "m")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
@@ -241,11 +229,10 @@ def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: S
     apart = (met.select("key", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
              .select("key", "class", F.coalesce("root", "class").alias("root"), ends[0].alias("low"), ends[1].alias("high"), F.count("*").over(same_key).alias("members"))
              .filter("low != high and members > 2").select("key", "class", "root"))
-    open_ = scratch.write(apart.join(one.select("class", "n", folded("s").alias("s")), "class"), "open-parts")
+    open_ = scratch.write(apart.join(one, "class"), "open-parts")
     facing = open_.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"), F.col("root").alias("other"))
-    rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent, FOLDED_WORDS))
+    rest = (open_.withColumnRenamed("class", "a").join(facing, "key").filter((F.col("root") < F.col("other")) & may_be_linked(how.percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = rest.join(one.withColumnRenamed("class", "a"), "a").join(other, "b").filter(may_be_linked(how.percent)).select("a", "b")
     return components(links.union(linked(rest.union(left).distinct())), scratch)
 
 
