@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found with a distributed positional inverted index.
 
-Benchmark texts are cut into windows of consecutive words.  Of the documents'
-words only the postings of terms that are the rarest of some window are kept.
-A window's lists are shifted by the terms' places in the window and
-intersected; what is left is compared word by word with the neighbourhood
-stored beside the posting.  Everything is DataFrame and SQL work.
+Benchmark texts are cut into windows of consecutive words.  The index stores
+the postings of every term that is the rarest of some window: document, place
+and the words around it.  A window's search starts from its rarest term's list,
+shifted by the term's place in the window; the lists of its other terms are
+intersected with it inside the stored surroundings, so they need no shuffle.
+Everything is DataFrame and SQL work.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from tessera.llm.tables import read_columns
 from tessera.session import ScratchTables, materialize
 
 WINDOW = 10
-LISTS = 2           # posting lists intersected per window: its rarest terms
 NEAR_SHARE = 0.8    # of a window's words around its rarest term make a proximity match
 # Benchmark terms are sent to every executor up to this number, and joined by a shuffle beyond it.
 BROADCAST_TERMS = 2_000_000
+# The same for windows, which carry their words.
+BROADCAST_WINDOWS = 200_000
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -31,13 +33,19 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
+def split_documents(docs: DataFrame, key: str, text: str, scratch: ScratchTables) -> DataFrame:
+    """(doc, k1, k2, words, n_words) of all rows, split once; k1 and k2 name the row's key and text, so equal rows share them."""
+    rows = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text").select("doc", "k1", "k2", words_of("text").alias("words"))
+    return scratch.write(rows.withColumn("n_words", F.size("words").cast("long")), "document-words")
+
+
 def keyed(docs: DataFrame, text: str) -> DataFrame:
     """Adds a 128-bit key of the whole row content that counts here: equal rows share it."""
     return docs.withColumn("k1", F.xxhash64("doc", text)).withColumn("k2", F.xxhash64(F.lit(1), "doc", text))
 
 
-def bounded(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_TERMS else table
+def bounded(table: DataFrame, limit: int = BROADCAST_TERMS) -> DataFrame:
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def windows_of(benchmark: DataFrame, item: str, text: str, size: int) -> tuple[DataFrame, DataFrame]:
@@ -50,44 +58,33 @@ def windows_of(benchmark: DataFrame, item: str, text: str, size: int) -> tuple[D
     return cut.select("window", "words").dropDuplicates(["window"]), cut.select("window", "item").distinct()
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, scratch: ScratchTables, key: str = "doc_id", text: str = "text", item: str = "item_id",
+def find_passages(documents: DataFrame, benchmark: DataFrame, scratch: ScratchTables, item: str = "item_id",
                   item_text: str = "text", size: int = WINDOW, shortest: int = 1, near_share: float = NEAR_SHARE) -> DataFrame:
     """Matches of benchmark windows in documents: k1, k2, start, length, window, exact, item.
 
-    ``exact`` tells a phrase from a proximity match, where most of the window's
-    words stand around its rarest term.  Benchmark texts of fewer than ``size``
-    words are one window, if they have ``shortest`` at least.  Documents are named by the keys that
-    :func:`keyed` gives them; repeated rows are searched once.
+    ``documents`` comes from :func:`split_documents`.  ``exact`` tells a phrase
+    from a proximity match, where most of the window's words stand around its
+    rarest term.  Benchmark texts of fewer than ``size`` words are one window,
+    if they have ``shortest`` at least.
     """
     windows, holders = windows_of(benchmark, item, item_text, size)
-    windows = windows.filter(F.size("words") >= shortest)
-    windows = scratch.write(windows, "benchmark-windows")
-    documents = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text")
+    windows = scratch.write(windows.filter(F.size("words") >= shortest), "benchmark-windows")
 
     terms = windows.select(F.explode("words").alias("term")).distinct()
-    rarity = (documents.select(F.explode(words_of("text")).alias("term")).join(bounded(terms), "term")
-              .groupBy("term").count())
-    # The places of each window's rarest terms, one place for each term.
-    ranked = (windows.select("window", F.posexplode("words").alias("place", "term")).join(rarity, "term", "left")
-              .groupBy("window").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "place", "term"))).alias("by")))
-    # A window with a term that no document holds can't occur; near matches need its rarest occurring one.
-    lists = scratch.write(ranked.withColumn("by", F.expr("filter(by, t -> t.n > 0)"))
-                        .select("window", F.expr(f"least(size(by), {LISTS})").alias("lists"), F.posexplode(F.slice("by", 1, LISTS)).alias("rank", "t"))
-                        .select("window", "lists", "rank", "t.place", "t.term"), "window-terms")
-
-    wanted = bounded(lists.select("term").distinct())
-    postings = (documents.withColumn("words", words_of("text")).select("k1", "k2", "words", F.posexplode("words").alias("at", "term"))
-                .join(wanted, "term")
-                .select("term", "k1", "k2", "at", F.expr(f"slice(words, greatest(1, at - {size - 2}), at - greatest(0, at - {size - 1}) + {size})").alias("around")))
-    shifted = (postings.join(bounded(lists), "term")
-               .select("window", "lists", "k1", "k2", (F.col("at") - F.col("place")).alias("start"), "rank",
-                       F.when(F.col("rank") == 0, F.struct("around", F.expr(f"at - greatest(0, at - {size - 1})").alias("before"), "place")).alias("seen")))
-    met = (shifted.groupBy("window", "k1", "k2", "start").agg(F.countDistinct("rank").alias("n"), F.max("lists").alias("lists"), F.max("seen").alias("seen"))
-           .filter("seen is not null"))
-    compared = met.join(bounded(windows), "window").withColumn(
-        "exact", F.expr("n = lists and start >= 0 and seen.before >= seen.place and slice(seen.around, seen.before - seen.place + 1, size(words)) = words"))
-    near = F.expr(f"size(array_intersect(seen.around, words)) >= {near_share} * size(array_distinct(words))")
-    return (compared.filter(F.col("exact") | near).select("k1", "k2", "start", F.size("words").alias("length"), "window", "exact")
+    rarity = documents.select(F.explode("words").alias("term")).join(bounded(terms), "term").groupBy("term").count()
+    # Terms that no document holds drop out here: their windows can still have near matches.
+    rarest = (windows.select("window", F.posexplode("words").alias("place", "term")).join(rarity, "term")
+              .groupBy("window").agg(F.min(F.struct("count", "place", "term")).alias("t")))
+    searched = scratch.write(rarest.join(windows, "window").select("window", "words", "t.place", "t.term"), "window-terms")
+
+    postings = scratch.write(
+        documents.select("k1", "k2", "words", F.posexplode("words").alias("at", "term")).join(bounded(searched.select("term").distinct()), "term")
+        .select("term", "k1", "k2", "at", F.least("at", F.lit(size - 1)).alias("before"),
+                F.expr(f"slice(words, greatest(1, at - {size - 2}), least(at, {size - 1}) + {size})").alias("around")), "postings")
+    exact = F.expr("before >= place and slice(around, greatest(1, before - place + 1), size(words)) = words")
+    near = F.expr(f"size(array_intersect(around, words)) >= {near_share} * size(array_distinct(words))")
+    return (postings.join(bounded(searched, BROADCAST_WINDOWS), "term").withColumn("exact", exact).filter(F.col("exact") | near)
+            .select("k1", "k2", (F.col("at") - F.col("place")).alias("start"), F.size("words").alias("length"), "window", "exact")
             .join(bounded(holders), "window"))
 
 
@@ -98,15 +95,15 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     text without words matches nothing.
     """
     with ScratchTables(docs.sparkSession) as scratch:
-        found = scratch.write(find_passages(docs, benchmark, scratch, key, text, **options), "benchmark-matches")
+        documents = split_documents(docs, key, text, scratch)
+        found = scratch.write(find_passages(documents, benchmark, scratch, **options), "benchmark-matches")
         exact = found.filter("exact")
         hit = (exact.select("k1", "k2", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word")).distinct()
                .groupBy("k1", "k2").agg(F.count("*").alias("n_hit")))
         items = found.groupBy("k1", "k2", "item").agg(F.max("exact").alias("exact")).groupBy("k1", "k2").agg(
             F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
             F.count(F.when(~F.col("exact"), 1)).alias("n_near"))
-        rows = keyed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text").select(
-            F.col("doc").alias(key), "k1", "k2", F.size(words_of("text")).cast("long").alias("n_words"))
+        rows = documents.select(F.col("doc").alias(key), "k1", "k2", "n_words")
         return materialize(
             rows.join(items.join(hit, ["k1", "k2"], "left"), ["k1", "k2"], "left")
             .select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -117,7 +114,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no window of a benchmark text word for word."""
     with ScratchTables(docs.sparkSession) as scratch:
-        found = find_passages(docs, benchmark, scratch, key, text, **options).filter("exact").select("k1", "k2").distinct()
+        found = find_passages(split_documents(docs, key, text, scratch), benchmark, scratch, **options).filter("exact").select("k1", "k2").distinct()
         found = materialize(found, "contaminated-rows")
     row = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"))
     return keyed(row, "text").join(found, ["k1", "k2"], "left_anti").select("row.*")
