@@ -206,8 +206,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def class_links(docs: DataFrame, classes: DataFrame, how: Similarity, scratch: ScratchTables) -> DataFrame:
     """(node, root): components of the classes that have links to others."""
     same_key = Window.partitionBy("key")
-    met = scratch.write(class_keys(docs, how).withColumn("first", F.min("class").over(same_key))
-                        .withColumn("last", F.max("class").over(same_key)).filter("first != last").select("key", "class", "first"), "shared-parts")
+    # Near copies share hundreds of parts.  Parts with the same members lead to the same
+    # pairs, so one of them is kept: a key made from the members takes the part's place.
+    members = [F.min("class"), F.max("class"), F.count("*"), F.sum(F.col("class").bitwiseAND(0xFFFFFFFF))]
+    shared = (class_keys(docs, how).select("class", *(m.over(same_key).alias(name) for m, name in zip(members, ("first", "last", "n", "sum"), strict=True)))
+              .filter("first != last"))
+    met = scratch.write(shared.select(F.xxhash64("first", "last", "n", "sum").alias("key"), "class", "first").distinct(), "shared-parts")
     one = classes.select("class", "n", F.col("sketch").alias("s")).dropDuplicates(["class"])
     other = one.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("s").alias("t"))
 
