@@ -261,15 +261,19 @@ def near_duplicate_groups(docs: DataFrame, how: Similarity = Similarity(), key:
 def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: the row of the smallest key of each group stays.
 
-    All texts without words stay.  Of several rows with that key one stays.
+    All texts without words stay.  A key need not name one text: rows are told
+    apart by key and text, so different texts under a null or repeated key stay.
+    A null key counts as the largest.  Of several equal rows one stays.
     """
-    groups = near_duplicate_groups(docs, how, key, text)
-    stays = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("staying_key")).agg(
+    text_hash = F.xxhash64(F.col(text))
+    row = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), text_hash.alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("staying"), F.col(text).alias("text")), how, "staying", "text")
+    stays = groups.filter(F.col("staying").eqNullSafe(F.col("component_id"))).groupBy("staying").agg(
         F.count("*").alias("staying_rows"), F.max("n_shingles").alias("staying_size"))
-    rows = docs.join(stays, F.col(key).eqNullSafe(F.col("staying_key")))
+    rows = docs.join(stays, F.col(key).eqNullSafe(F.col("staying.key")) & (text_hash == F.col("staying.text_hash")))
     repeated = (F.col("staying_rows") > 1) & (F.col("staying_size") > 0)
     single = rows.filter(~repeated).select(docs.columns)
-    return single.unionByName(rows.filter(repeated).select(docs.columns).dropDuplicates([key]))
+    return single.unionByName(rows.filter(repeated).dropDuplicates(["staying"]).select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_one_of_each_group_stays(spark):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_key_stay(spark):
+    rows = [(None, "a b c d e f", 1), (None, "g h i j k l", 2), (None, "G h i j k l", 3), (4, "m n o p q r", 4), (4, "s t u v w x", 5), (4, "s t u v w x", 5),
+            (6, "a b c d e f", 6), (None, "", 7), (None, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3)
+    kept = sorted(r["n"] for r in near_duplicates.keep_one_of_each(docs).collect())
+    assert kept in ([2, 4, 5, 6, 7, 8], [3, 4, 5, 6, 7, 8])
+
+
 def test_passages_equal_a_scan(spark):
     rng = random.Random(2)
     word = lambda: rng.choice(["The", "of", "a", "é1", "x", "y-z"])
