@@ -1,8 +1,9 @@
 """Documents packed into token sequences beside lexically similar ones.
 
 A document longer than a sequence fills whole sequences first; its remainder
-is packed with others.  Remainders are dealt to shards of similar texts.  Each
-shard has a BM25 inverted index over its token ids: an unused remainder opens a
+is packed with others.  Remainders are dealt to shards in the order of their
+documents' best terms, the token ids with the highest BM25 weights in the whole
+corpus, rarest first: similar texts tend to meet wherever they stand in the table.  Each shard has a BM25 inverted index over its token ids: an unused remainder opens a
 window, the index returns its unused neighbours, and they fill the window
 greedily; the last one is cut where the window ends and stays in the index with
 what is left of it.  Only the last window of a shard may need padding.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm.encoding import BatchEncoder
 from tessera.llm.tables import read_columns, tokenizer_file
-from tessera.llm.textbuf import mix, ranges, text_pieces
+from tessera.llm.textbuf import ranges, text_pieces
+from tessera.session import ScratchTables, materialize
 
 SEQUENCE = 1024
 END_ID = 0
 SHARD_DOCS = 2_048   # remainders in one index
-QUERY_TERMS = 16     # of a window's first document, those with the highest weights
+QUERY_TERMS = 16     # of a document, those with the highest weights
 K1, B = 1.2, 0.75
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -36,27 +39,90 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+class Corpus(NamedTuple):
+    docs: int
+    mean_tokens: float
+    df: np.ndarray      # documents that hold each token id
+
+
 def encoded(docs: DataFrame, tokenizer: str, sequence: int, end_id: int) -> DataFrame:
-    """(doc, tokens, full, rest, likeness): checksums of the full sequences, the remaining ids, a key that similar texts tend to share."""
+    """(doc, tokens, full, rest, terms, counts): checksums of the full sequences, the remaining ids, the whole text's different ids and how often each occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(tokenizer, keep_ids=True)
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
                 ids, rows = encoder.encode(data, offsets)
-                tokens, full, rest, likeness = [], [], [], []
+                tokens, full, rest, terms, counts = [], [], [], [], []
                 for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
                     own = np.append(ids[a:b], np.uint32(end_id))
                     cut = len(own) // sequence * sequence
                     tokens.append(len(own))
                     full.append([checksum(own[i:i + sequence]) for i in range(0, cut, sequence)])
                     rest.append(own[cut:].astype("<u4").tobytes())
-                    likeness.append(int(mix(own[cut:].astype(np.uint64)).min() >> np.uint64(1)) if cut < len(own) else 0)
+                    # The end id is in every text and tells nothing about it.
+                    found, count = np.unique(ids[a:b], return_counts=True)
+                    terms.append(found.astype("<u4").tobytes())
+                    counts.append(count.astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(tokens, pa.int64()), pa.array(full, pa.list_(pa.int64())),
-                     pa.array(rest, pa.binary()), pa.array(likeness, pa.int64())], ["doc", "tokens", "full", "rest", "likeness"])
+                     *(pa.array(x, pa.binary()) for x in (rest, terms, counts))], ["doc", "tokens", "full", "rest", "terms", "counts"])
+
+    return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, tokens long, full array<long>, rest binary, terms binary, counts binary")
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids or counts of all rows, one row after the other, and how many each row has."""
+    parts = [np.frombuffer(x.as_buffer(), "<u4") for x in column]
+    return np.concatenate([np.zeros(0, "<u4"), *parts]).astype(np.int64), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def describe(rows: DataFrame) -> Corpus:
+    """Number of documents, mean length and document frequencies of all encoded rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(unpacked(batch.column(0))[0], minlength=len(df))
+            more[:len(df)] += df
+            df = more
+        token = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(df[token])], ["token", "df"])
+
+    docs, mean = rows.agg(F.count("*"), F.avg("tokens")).first()
+    found = rows.select("terms").mapInArrow(count, "token long, df long").groupBy("token").agg(F.sum("df").alias("df")).toPandas()
+    df = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, np.int64)
+    df[found["token"].to_numpy(np.int64)] = found["df"].to_numpy(np.int64)
+    return Corpus(docs, mean or 1.0, df)
+
+
+def bm25(corpus: Corpus, token: np.ndarray, tf: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Weight of a token that occurs ``tf`` times in a document of ``length`` tokens."""
+    df = corpus.df[token]
+    return np.log1p((corpus.docs - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / corpus.mean_tokens))
+
+
+def with_likeness(rows: DataFrame, corpus: Corpus) -> DataFrame:
+    """The rows with a further column ``likeness``: each document's best terms among those that others hold too, rarest first.
+
+    Texts that share most of their best terms tend to share the rarest of them.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(corpus)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (token, size), (tf, _) = unpacked(batch["terms"]), unpacked(batch["counts"])
+            doc = np.repeat(np.arange(len(size)), size)
+            weight = bm25(shared.value, token, tf, batch["tokens"].to_numpy()[doc])
+            held = np.flatnonzero(shared.value.df[token] > 1)
+            held = held[np.lexsort((token[held], -weight[held], doc[held]))]
+            first = np.searchsorted(doc[held], np.arange(len(size) + 1))
+            best = held[np.arange(len(held)) - first[doc[held]] < QUERY_TERMS]
+            best = best[np.lexsort((token[best], shared.value.df[token[best]], doc[best]))]
+            ends = np.searchsorted(doc[best], np.arange(len(size) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(token[best]))], [*batch.schema.names, "likeness"])
 
-    return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, tokens long, full array<long>, rest binary, likeness long")
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", likeness array<long>")
 
 
 class Index:
@@ -112,16 +178,10 @@ def fill_windows(texts: list[np.ndarray], sequence: int) -> Iterator[list[tuple[
         yield window
 
 
-def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
-    """Per piece of a document: key, start, length, ids_crc32, doc_tokens, sequence_id, offset.
-
-    A document's ids are its tokens and ``end_id``; a null text counts as an
-    empty one.  Each id is in exactly one piece.  Rows of an equal key are packed
-    one by one.  No sequence is longer than ``sequence`` ids.
-    """
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    shards = max(1, -(-docs.count() // SHARD_DOCS))
-    rows = encoded(docs, tokenizer, sequence, end_id).repartitionByRange(shards, "likeness", "doc").sortWithinPartitions("likeness", "doc")
+def windows(rows: DataFrame, corpus: Corpus, sequence: int) -> DataFrame:
+    """Pieces of all encoded rows, dealt to shards of similar texts."""
+    shards = max(1, -(-corpus.docs // SHARD_DOCS))
+    dealt = with_likeness(rows, corpus).repartitionByRange(shards, "likeness", "doc").sortWithinPartitions("likeness", "doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
@@ -148,8 +208,20 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
                     [batch.column(0).take(pa.array(i)), *map(pa.array, (start, length, crc, tokens[i], sequence_id, offset))],
                     ["doc", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    kind = docs.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kind}, {PIECES}").withColumnRenamed("doc", key)
+    return dealt.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, {PIECES}")
+
+
+def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+    """Per piece of a document: key, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+
+    A document's ids are its tokens and ``end_id``; a null text counts as an
+    empty one.  Each id is in exactly one piece.  Rows of an equal key are packed
+    one by one.  No sequence is longer than ``sequence`` ids.
+    """
+    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    with ScratchTables(docs.sparkSession) as scratch:
+        rows = scratch.write(encoded(docs, tokenizer, sequence, end_id), "encoded-texts")
+        return materialize(windows(rows, describe(rows), sequence).withColumnRenamed("doc", key), "packed-texts")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,6 +143,28 @@ def test_packing_round_trip(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def beside_their_topic(pieces, topics):
+    """Share of the texts that have a window in common with another text of their topic."""
+    held = {}
+    for p in pieces:
+        held.setdefault(p["sequence_id"], set()).add(p["doc_id"])
+    found = {i for docs in held.values() for i in docs if any(j != i and topics[j] == topics[i] for j in docs)}
+    return len(found) / len(topics)
+
+
+def made_up_words(rng, n):
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)]
+
+
+def test_similar_texts_with_distant_ids_share_a_window(spark):
+    rng, n = random.Random(8), 2500
+    words = [made_up_words(rng, 6) for _ in range(n)]
+    texts = [" ".join(rng.sample(words[i % n], 5)) for i in range(3 * n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    share = beside_their_topic(packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), sequence=64).collect(), [i % n for i in range(3 * n)])
+    assert share > 0.5, share
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
