@@ -3,7 +3,7 @@
 A document longer than a sequence fills whole sequences first; its remainder
 is packed with others.  Remainders are dealt to shards in the order of their
 documents' best terms, the token ids with the highest BM25 weights in the whole
-corpus, rarest first: similar texts tend to meet wherever they stand in the table.  Each shard has a BM25 inverted index over its token ids: an unused remainder opens a
+corpus, rarest first: similar texts tend to meet wherever they stand in the table.  Each shard has a BM25 inverted index over its documents' token ids: an unused remainder opens a
 window, the index returns its unused neighbours, and they fill the window
 greedily; the last one is cut where the window ends and stays in the index with
 what is left of it.  Only the last window of a shard may need padding.
@@ -126,34 +126,34 @@ def with_likeness(rows: DataFrame, corpus: Corpus) -> DataFrame:
 
 
 class Index:
-    """BM25 over the remainders of one shard: postings by token id, and each text's best terms."""
-
-    def __init__(self, texts: list[np.ndarray]):
-        size = np.array([len(t) for t in texts])
-        doc = np.repeat(np.arange(len(texts)), size)
-        pair, tf = np.unique(doc << 32 | np.concatenate(texts).astype(np.int64), return_counts=True)
-        doc, token = pair >> 32, pair & 0xFFFFFFFF
-        token, df = np.unique(token, return_inverse=True, return_counts=True)[1:]
-        idf = np.log1p((len(texts) - df + 0.5) / (df + 0.5))[token]
-        weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * (size / size.mean())[doc]))
-        by_weight = np.lexsort((-weight, doc))
-        rows = np.searchsorted(doc, np.arange(len(texts) + 1))
+    """BM25 postings of one shard by token id, and each document's best terms.
+
+    Whole documents are weighed, by the document frequencies and the mean length of the corpus.
+    """
+
+    def __init__(self, corpus: Corpus, token: np.ndarray, tf: np.ndarray, size: np.ndarray, length: np.ndarray):
+        doc = np.repeat(np.arange(len(size)), size)
+        weight = bm25(corpus, token, tf, length[doc])
+        token, count = np.unique(token, return_inverse=True, return_counts=True)[1:]
+        # A term that no other document of the shard holds finds nothing.
+        by_weight = np.flatnonzero(count[token] > 1)
+        by_weight = by_weight[np.lexsort((-weight[by_weight], doc[by_weight]))]
+        rows = np.searchsorted(doc[by_weight], np.arange(len(size) + 1))
         self.terms = [token[by_weight[a:min(b, a + QUERY_TERMS)]] for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True)]
         by_token = np.argsort(token, kind="stable")
         self.docs, self.weights = doc[by_token], weight[by_token]
-        self.count = df
-        self.first = np.cumsum(df) - df
+        self.count = count
+        self.first = np.cumsum(count) - count
 
     def scores(self, seed: int) -> np.ndarray:
         terms = self.terms[seed]
         at = ranges(self.first[terms], self.count[terms])
-        return np.bincount(self.docs[at], self.weights[at], len(self.terms))
+        return np.bincount(self.docs[at], self.weights[at], len(self.terms)).astype(float)  # whole numbers if nothing is found
 
 
-def fill_windows(texts: list[np.ndarray], sequence: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Windows as lists of (text, start, length); every token of every text is in exactly one."""
-    index = Index(texts)
-    left = np.array([len(t) for t in texts])
+def fill_windows(index: Index, sizes: np.ndarray, sequence: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Windows as lists of (remainder, start, length); every token of every remainder is in exactly one."""
+    left = sizes.copy()
     for seed in np.argsort(-left, kind="stable").tolist():
         if not left[seed]:
             continue
@@ -171,7 +171,7 @@ def fill_windows(texts: list[np.ndarray], sequence: int) -> Iterator[list[tuple[
                 if scores[i] < 0 or not room:
                     break
                 n = min(room, int(left[i]))
-                window.append((i, len(texts[i]) - int(left[i]), n))
+                window.append((i, int(sizes[i] - left[i]), n))
                 left[i] -= n
                 room -= n
                 scores[i] = -1
@@ -183,6 +183,8 @@ def windows(rows: DataFrame, corpus: Corpus, sequence: int) -> DataFrame:
     shards = max(1, -(-corpus.docs // SHARD_DOCS))
     dealt = with_likeness(rows, corpus).repartitionByRange(shards, "likeness", "doc").sortWithinPartitions("likeness", "doc")
 
+    shared = rows.sparkSession.sparkContext.broadcast(corpus)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 36
         for whole in batches:
@@ -195,11 +197,11 @@ def windows(rows: DataFrame, corpus: Corpus, sequence: int) -> DataFrame:
                         out.append((i, k * sequence, sequence, crc, number, 0))
                         number += 1
                 rests = [np.frombuffer(r.as_buffer(), "<u4") for r in batch.column(3)]
-                open_ = [i for i, r in enumerate(rests) if len(r)]
-                for window in fill_windows([rests[i] for i in open_], sequence) if open_ else ():
+                (token, size), (tf, _) = unpacked(batch["terms"]), unpacked(batch["counts"])
+                index = Index(shared.value, token, tf, size, tokens)
+                for window in fill_windows(index, np.fromiter(map(len, rests), np.int64, len(rests)), sequence):
                     offset = 0
-                    for j, start, n in window:
-                        i = open_[j]
+                    for i, start, n in window:
                         out.append((i, int(tokens[i]) - len(rests[i]) + start, n, checksum(rests[i][start:start + n]), number, offset))
                         offset += n
                     number += 1

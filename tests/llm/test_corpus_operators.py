@@ -141,6 +141,8 @@ def test_packing_round_trip(spark):
         filled[p["sequence_id"]] += p["length"]
     assert sum(n < 128 for n in filled.values()) <= 1 and max(filled.values()) == 128
     assert packing.pack(docs.limit(0), path).count() == 0
+    alone = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    assert [(r["start"], r["length"]) for r in packing.pack(alone, path).collect()] == [(0, len(plain.encode("one two", add_special_tokens=False).ids) + 1)]
 
 
 def beside_their_topic(pieces, topics):
@@ -165,6 +167,15 @@ def test_similar_texts_with_distant_ids_share_a_window(spark):
     assert share > 0.5, share
 
 
+def test_remainders_meet_by_their_whole_documents(spark):
+    rng, n = random.Random(9), 60
+    words = [made_up_words(rng, 30) for _ in range(n)]
+    texts = [" ".join([*rng.sample(words[i % n], 25), *rng.choices(["one", "two", "three"], k=rng.randint(5, 40))]) for i in range(3 * n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    share = beside_their_topic(packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), sequence=64).collect(), [i % n for i in range(3 * n)])
+    assert share > 0.5, share
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
