@@ -2,15 +2,10 @@
 
 ``row_number() over (order by ...)`` with no partitioning runs in a single
 task.  That is fine for sets that are bounded by a parameter (a top-n, a
-capped vocabulary) and is what ``small_positions`` does.  For sets that grow
-with the data, ``dense_positions`` range-buckets the rows on sampled
-boundaries (the same idea as Spark's range partitioner, but with the
-boundaries fixed as literals in the plan, so recomputation after a lost
-executor assigns identical buckets), numbers rows inside each bucket, and
-adds the bucket's offset from a per-bucket count that has one row per
-bucket.  The input is written once to the shared folder first, so the
-count, the sample and the numbering read that table instead of recomputing
-the input's lineage three times.
+capped vocabulary) and is what ``small_positions`` does.  Sets that grow with
+the data are numbered by ``dense_positions``: Spark deals the rows to ranges
+of keys and sorts each, and a row's position is its place in its range plus
+the sizes of the ranges before.
 """
 
 from __future__ import annotations
@@ -21,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.session import materialize
+from tessera.session import ScratchTables, materialize
 
 
 def _order_cols(order: list[str | Column]) -> list[Column]:
@@ -33,32 +28,28 @@ def small_positions(df: DataFrame, order: list[str | Column], name: str = "pos")
     return df.withColumn(name, F.row_number().over(Window.orderBy(*_order_cols(order))).cast("bigint"))
 
 
-def dense_positions(df: DataFrame, keys: list[str], name: str = "pos", buckets: int | None = None,
-                    sample_rows_per_bucket: int = 64, seed: int = 7) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ascending order of ``keys``.
+def dense_positions(df: DataFrame, keys: list[str | Column], name: str = "pos") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in the order of ``keys``.
 
-    Rows with equal keys take consecutive positions in an arbitrary order.
-    Only a bounded sample of keys (``buckets * sample_rows_per_bucket`` at
-    most) reaches the driver, to pick the bucket boundaries.
+    Rows with equal keys take consecutive positions in an arbitrary order, and
+    may lie in several ranges, so one very common key is no task of its own.
+    The input is written once to the shared folder first: Spark samples it for
+    the bounds of the ranges.  The sorted ranges are written too, which fixes
+    every row's place before the ranges are counted.
     """
-    spark = df.sparkSession
-    df = materialize(df, "positions-input")
-    n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if df.isEmpty():
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    bucket = range_bucket(df, keys, n_buckets, sample_rows_per_bucket, seed)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(k) for k in keys])))
-    # ``offsets`` has one row per bucket, a count fixed by configuration.
-    return (local.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_offset", "_local"))
+    with ScratchTables(df.sparkSession) as scratch:
+        rows = scratch.write(df.withColumn("_tie", F.monotonically_increasing_id()), "positions-input")
+        order = [*_order_cols(keys), F.col("_tie")]
+        # The id's upper bits number the range, its lower 33 the row inside it.
+        placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie")
+                             .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    # One row per range, a number fixed by configuration.
+    before = placed.groupBy("_range").count().select(
+        "_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_before"))
+    return (placed.join(F.broadcast(before), "_range")
+            .withColumn(name, F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_range", "_before", "_place"))
 
 
 def range_bucket(df: DataFrame, keys: list[str], n_buckets: int, sample_rows_per_bucket: int = 64,

@@ -4,6 +4,7 @@ import bisect
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.ordering import dense_positions, range_bucket
 
@@ -34,10 +35,12 @@ def test_range_bucket_matches_bisect_on_boundaries(spark):
         assert all(r["b"] == bisect.bisect_right(bounds, r["k"]) for r in rows), n
 
 
-def test_dense_positions_with_many_buckets(spark):
+def test_dense_positions_where_one_key_holds_most_rows(spark):
     rnd = random.Random(5)
-    vals = [rnd.randint(0, 30) for _ in range(300)]
-    df = spark.createDataFrame([(v, i) for i, v in enumerate(vals)], "v long, i long")
-    got = sorted((r["pos"], r["v"]) for r in dense_positions(df, ["v"], "pos", buckets=23).collect())
-    assert [p for p, _ in got] == list(range(1, 301))
-    assert [v for _, v in got] == sorted(vals)
+    vals = [rnd.choice([7, 7, 7, rnd.randint(0, 30), None]) for _ in range(3000)]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(vals)], "v long, i long").repartition(5)
+    got = sorted((r["pos"], r["v"], r["i"]) for r in dense_positions(df, [F.desc("v")], "pos").collect())
+    assert [p for p, _, _ in got] == list(range(1, 3001))
+    assert [v for _, v, _ in got] == sorted((v for v in vals if v is not None), reverse=True) + [None] * vals.count(None)
+    assert len({i for _, _, i in got}) == 3000
+    assert dense_positions(df.limit(0), ["v"], "pos").collect() == []
