@@ -105,11 +105,11 @@ class ScratchTables:
     def __enter__(self) -> ScratchTables:
         return self
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and read it back."""
+    def write(self, df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` and read it back; a folder for each value of the columns ``by`` lets readers skip the others."""
         path = scratch_path(self.spark, name)
         self.paths.append(path)
-        df.write.mode("error").parquet(path)
+        df.write.mode("error").parquet(path, partitionBy=by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *error) -> None:
