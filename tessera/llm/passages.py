@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_columns
-from tessera.llm.textbuf import hash_spans, mix, ranges, text_pieces, word_spans
+from tessera.llm.textbuf import hash_spans, mix, ranges, spaced_words, text_pieces, word_spans
 from tessera.session import ScratchTables, materialize
 
 WINDOW = 13
@@ -42,10 +42,7 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         starts, ends, self.rows = word_spans(data, offsets)
         self.hashes = hash_spans(data, starts, ends)
-        lengths = ends - starts + 1
-        self.at = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
-        self.bytes = np.append(data, np.uint8(0x20))[ranges(starts, lengths)]
-        self.bytes[self.at[1:] - 1] = 0x20
+        self.bytes, self.at = spaced_words(data, starts, ends)
 
     def runs(self, size: int) -> np.ndarray:
         """A 64-bit hash of every ``size`` consecutive words, row ends not regarded."""

@@ -45,9 +45,9 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tu
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between white space, and where each row's words begin."""
-    solid = ~WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between white space (or other marked bytes), and where each row's words begin."""
+    solid = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins = solid.copy()
@@ -90,3 +90,12 @@ def sums(values: np.ndarray, pointers: np.ndarray) -> np.ndarray:
     """Sum of the values of each row, rows given by their first positions and the end."""
     running = np.concatenate([np.zeros(1, np.result_type(values, np.int64)), np.cumsum(values)])
     return running[pointers[1:]] - running[pointers[:-1]]
+
+
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with one space after each, and where each word begins there."""
+    lengths = ends - starts + 1
+    at = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
+    spelled = np.append(data, np.uint8(0x20))[ranges(starts, lengths)]
+    spelled[at[1:] - 1] = 0x20
+    return spelled, at
