@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,10 @@ from tessera.llm.tables import read_columns
 from tessera.llm.textbuf import LOWER, hash_spans, mix, spaced_words, text_pieces, word_spans
 from tessera.session import ScratchTables, materialize
 
-SHARDS = 3
-PIECE_BYTES = 12_000_000
+SHARDS = 2
 
 # Where frequent phrases are marked by hash, one byte each.  Phrases that share
-# a slot can start a count too early, which costs work and changes no count.
+# a slot can start a count too early, which costs work and changes no result.
 SLOTS = 1 << 24
 
 BREAKS = np.zeros(256, bool)
@@ -36,18 +34,30 @@ BETWEEN = BREAKS.copy()
 BETWEEN[[0x20, 0x09]] = True
 
 
-def slots(hashes: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return (mix(hashes ^ group) & np.uint64(SLOTS - 1)).astype(np.int64)
+class Piece:
+    """The words of some texts, ready to be taken together as phrases."""
 
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, groups: pa.Array):
+        data = LOWER[data]
+        starts, ends, rows = word_spans(data, offsets, BETWEEN)
+        marks = BREAKS[data].astype(np.int32)
+        marks[offsets[:-1][offsets[:-1] < len(data)]] += 1
+        self.stretch = np.cumsum(marks, dtype=np.int32)[starts]
+        self.groups = groups.dictionary_encode()
+        self.group = np.repeat(self.groups.indices.to_numpy(), np.diff(rows))
+        self.group_hashes = mix(np.array([zlib.crc32(g.encode()) for g in self.groups.dictionary.to_pylist()], np.uint64))
+        self.spelled, self.at = spaced_words(data, starts, ends)
 
-def group_hashes(groups: pa.Array) -> np.ndarray:
-    coded = groups.dictionary_encode()
-    known = mix(np.array([zlib.crc32(g.encode()) for g in coded.dictionary.to_pylist()], np.uint64))
-    return known[coded.indices.to_numpy()] if len(known) else known
+    def phrases(self, size: int, part: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """First words and keys of the phrases of ``size`` words; ``part`` is above 0 at those one word shorter that may grow."""
+        place = np.arange(max(0, len(self.stretch) - size + 1))
+        if part is not None:
+            place = place[(part[place] > 0) & (part[place + 1] > 0) & (self.stretch[place] == self.stretch[place + size - 1])]
+        return place, mix(hash_spans(self.spelled, self.at[place], self.at[place + size] - 1) ^ self.group_hashes[self.group[place]])
 
 
 def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataFrame:
-    """(grp, phrase, size, start, n) of the phrases that are due at this step.
+    """(key, size, start, n) of the phrases that are due at this step; the key is a hash of phrase and group.
 
     ``since`` is the broadcast table of slots: the step from which phrases
     above a frequent one may be counted, 0 where there is none.
@@ -55,81 +65,83 @@ def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
-                data = LOWER[data]
-                starts, ends, rows = word_spans(data, offsets, BETWEEN)
-                if not len(starts):
-                    continue
-                marks = BREAKS[data].astype(np.int64)
-                marks[offsets[:-1][offsets[:-1] < len(data)]] += 1
-                piece = np.cumsum(marks)[starts]
-                groups = batch.column("grp").slice(begin, end - begin)
-                row = np.repeat(np.arange(end - begin), np.diff(rows))
-                of_row = group_hashes(groups)
-                spelled, at = spaced_words(data, starts, ends)
-                text = spelled.tobytes()
-                place, part = np.arange(len(starts)), None
+            for begin, end, data, offsets in text_pieces(batch.column("text")):
+                piece, part = Piece(data, offsets, batch.column("grp").slice(begin, end - begin)), None
                 for size in range(1, longest + 1):
-                    begun = np.zeros(len(place), np.int64)
-                    if size > 1:
-                        # ``part`` has the slots' steps of the phrases one word shorter, 0 where there is none.
-                        place = place[:-1] if len(place) and place[-1] + size > len(starts) else place
-                        place = place[(part[place] > 0) & (part[place + 1] > 0) & (piece[place] == piece[place + size - 1])]
-                        begun = np.maximum(part[place], part[place + 1])
-                    hashes = hash_spans(spelled, at[place], at[place + size] - 1)
-                    if size < longest:
-                        part = np.zeros(len(starts) + 1, np.int64)
-                        part[place] = since.value[slots(hashes, of_row[row[place]])]
-                    due = (begun <= step) & (step < begun + shards)
-                    _, one, n = np.unique(hashes[due] ^ of_row[row[place[due]]], return_index=True, return_counts=True)
-                    i = place[due][one]
-                    phrases = [text[a:b] for a, b in zip(at[i].tolist(), (at[i + size] - 1).tolist())]
+                    place, keys = piece.phrases(size, part)
+                    start = np.maximum(part[place], part[place + 1]) if size > 1 else np.zeros(len(place), np.uint8)
+                    part = np.zeros(len(piece.stretch) + 1, np.uint8)
+                    part[place] = since.value[keys & np.uint64(SLOTS - 1)]
+                    due = (start <= step) & (step < start.astype(int) + shards)
+                    found, one, n = np.unique(keys[due], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [groups.take(pa.array(row[i])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(i), size, np.int32)),
-                         pa.array(begun[due][one].astype(np.int32)), pa.array(n)], ["grp", "phrase", "size", "start", "n"])
+                        [pa.array(found.view(np.int64)), pa.array(np.full(len(n), size, np.int32)), pa.array(start[due][one].astype(np.int32)), pa.array(n)],
+                        ["key", "size", "start", "n"])
 
-    return shard.select("grp", "text").mapInArrow(run, "grp string, phrase string, size int, start int, n long")
+    return shard.select("grp", "text").mapInArrow(run, "key long, size int, start int, n long")
 
 
-def marked_slots(frequent: DataFrame) -> np.ndarray:
-    """Slots of the given phrases; at most one bit per slot reaches the driver."""
+def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
+    """(grp, phrase, size, n) of the phrases in marked slots, and for each group a phrase of no words that counts its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_pieces(batch.column("phrase")):
-                found = slots(hash_spans(data, offsets[:-1], offsets[1:]), group_hashes(batch.column("grp").slice(begin, end - begin)))
-                yield pa.RecordBatch.from_arrays([pa.array(found)], ["slot"])
+            for begin, end, data, offsets in text_pieces(batch.column("text")):
+                piece, part = Piece(data, offsets, batch.column("grp").slice(begin, end - begin)), None
+                text, names = piece.spelled.tobytes(), piece.groups.dictionary
+                words = np.bincount(piece.group, minlength=len(names))
+                yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(np.zeros(len(names), np.int32)), pa.array(words)],
+                                                 ["grp", "phrase", "size", "n"])
+                for size in range(1, longest + 1):
+                    place, keys = piece.phrases(size, part)
+                    part = np.zeros(len(piece.stretch) + 1, np.uint8)
+                    part[place] = marked.value[keys & np.uint64(SLOTS - 1)]
+                    often = part[place] > 0
+                    _, one, n = np.unique(keys[often], return_index=True, return_counts=True)
+                    i = place[often][one]
+                    phrases = [text[a:b] for a, b in zip(piece.at[i].tolist(), (piece.at[i + size] - 1).tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [names.take(pa.array(piece.group[i])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(i), size, np.int32)),
+                         pa.array(n)], ["grp", "phrase", "size", "n"])
+
+    return docs.select("grp", "text").mapInArrow(run, "grp string, phrase string, size int, n long").groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
 
-    words = (frequent.select("grp", "phrase").mapInArrow(run, "slot long")
-             .groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
+
+def slots_of(phrases: DataFrame) -> np.ndarray:
+    """Slots of the given phrases; at most one bit per slot reaches the driver."""
+    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1))
+    words = (phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
     bits = np.unpackbits(words["bits"].to_numpy(np.int64).view(np.uint8), bitorder="little").reshape(-1, 64)
     word, bit = np.nonzero(bits)
     return words["word"].to_numpy(np.int64)[word] * 64 + bit
 
 
-def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longest: int, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
-    """(grp, phrase, size, n) of all phrases with ``least`` occurrences or more in their group, and (grp, words)."""
-    spark = docs.sparkSession
+def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longest: int, shards: int = SHARDS) -> DataFrame:
+    """(grp, phrase, size, n) of all phrases with ``least`` occurrences or more in their group, and each group's words as size 0.
+
+    The scans count hashes.  What they find frequent is spelled out at last and
+    counted by its words, so two phrases of one hash are told apart.
+    """
+    context = docs.sparkSession.sparkContext
     dealt = scratch.write(docs.withColumn("shard", F.monotonically_increasing_id() % shards), "phrase-shards", by=["shard"])
-    since, counts, done, words = np.zeros(SLOTS, np.uint8), None, [], None
+    since, marked, counts = np.zeros(SLOTS, np.uint8), np.zeros(SLOTS, np.uint8), None
     step, last = 0, shards - 1
     while step <= last:
-        shared = spark.sparkContext.broadcast(since)
+        shared = context.broadcast(since)
         seen = scan(dealt.filter(F.col("shard") == step % shards), shared, step, shards, longest)
         going_on = seen if counts is None else seen.union(counts.filter(F.col("start") + shards > step))
-        counts = scratch.write(going_on.groupBy("grp", "phrase", "size", "start").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = scratch.write(going_on.groupBy("key", "size", "start").agg(F.sum("n").alias("n")), "phrase-counts")
         shared.destroy()
         often = counts.filter(F.col("n") >= least)
-        done.append(often.filter(F.col("start") + shards - 1 == step))
-        if step == shards - 1:
-            words = counts.filter("size = 1").groupBy("grp").agg(F.sum("n").alias("words"))
-        found = marked_slots(often.filter(F.col("size") < longest))
+        marked[slots_of(often)] = 1
+        found = slots_of(often.filter(F.col("size") < longest))
         new = found[since[found] == 0]
         since[new] = step + 1
         if len(new):
             last = max(last, step + shards)
         step += 1
-    return reduce(DataFrame.union, done).select("grp", "phrase", "size", "n"), words
+    return scratch.write(spell(dealt, context.broadcast(marked), longest).filter((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def exact(value: str | Column) -> Column:
@@ -150,8 +162,8 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     """
     with ScratchTables(docs.sparkSession) as scratch:
         rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"), F.col(text).alias("text"))
-        found, words = frequent_phrases(rows, scratch, least, longest, shards)
-        found = scratch.write(found, "phrases")
+        found = frequent_phrases(rows, scratch, least, longest, shards)
+        words = found.filter("size = 0").select("grp", F.col("n").alias("words"))
         phrases = found.filter("size > 1").select("grp", "phrase", "size", F.col("n").alias("a"))
 
         cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, size - 1)"))).withColumn("first", F.expr("substring_index(phrase, ' ', k)"))

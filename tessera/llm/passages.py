@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read_columns
@@ -113,14 +113,15 @@ def describe_texts(docs: DataFrame, window: int) -> DataFrame:
 
 def shared_runs(facts: DataFrame) -> DataFrame:
     """(k1, runs) of the texts that have runs in common with other texts."""
-    asked = facts.select("k1", F.explode("asked").alias("run")).repartition("run")
-    several = asked.groupBy("run").agg(F.min("k1").alias("low"), F.max("k1").alias("high")).filter("low != high").select("run")
-    return (asked.join(several, "run").select("k1", "run").union(facts.select("k1", F.explode("known").alias("run")))
+    texts = Window.partitionBy("run")
+    asked = (facts.select("k1", F.explode("asked").alias("run"))
+             .withColumn("several", F.min("k1").over(texts) != F.max("k1").over(texts)).filter("several").select("k1", "run"))
+    return (asked.union(facts.select("k1", F.explode("known").alias("run")))
             .groupBy("k1").agg(F.collect_set("run").alias("runs")))
 
 
 def open_suffixes(texts: DataFrame, window: int) -> DataFrame:
-    """(suffix, first, k1, k2, at) of windows that may stand in other texts, from texts with their shared runs.
+    """(suffix, first, k1, at) of windows that may stand in other texts, from texts with their shared runs.
 
     A null suffix says that a text of the same batch and a smaller key has the window.
     """
@@ -148,7 +149,7 @@ def open_suffixes(texts: DataFrame, window: int) -> DataFrame:
                 once[1:] |= row[1:] != row[:-1]
                 least = key[row][np.flatnonzero(starts)][np.cumsum(starts) - 1]
                 settled = key[row] > least
-                k1, k2 = (batch.column(c).slice(begin, n).to_numpy() for c in ("k1", "k2"))
+                k1 = batch.column("k1").slice(begin, n).to_numpy()
                 spelled = words.bytes.tobytes()
                 chosen = np.flatnonzero(once)
                 chosen = chosen[np.argsort(first[chosen])]  # overlapping suffixes side by side are stored in little space
@@ -158,14 +159,14 @@ def open_suffixes(texts: DataFrame, window: int) -> DataFrame:
                     suffix = [None if s else spelled[x:y] for s, x, y in zip(settled[c].tolist(), a, b)]
                     r = row[c]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(suffix, pa.binary()), pa.array(key[r]), pa.array(k1[r]), pa.array(k2[r]), pa.array(first[c] - words.rows[r])],
-                        ["suffix", "first", "k1", "k2", "at"])
+                        [pa.array(suffix, pa.binary()), pa.array(key[r]), pa.array(k1[r]), pa.array((first[c] - words.rows[r]).astype(np.int32))],
+                        ["suffix", "first", "k1", "at"])
 
-    return texts.mapInArrow(run, "suffix binary, first long, k1 long, k2 long, at long")
+    return texts.mapInArrow(run, "suffix binary, first long, k1 long, at int")
 
 
 def repeated_suffixes(suffixes: DataFrame, groups: int) -> DataFrame:
-    """(k1, k2, at) of suffixes whose deep node also holds a smaller key."""
+    """(first, k1, at) of suffixes whose deep node also holds a smaller key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, least = None, 0
@@ -180,10 +181,10 @@ def repeated_suffixes(suffixes: DataFrame, groups: int) -> DataFrame:
             heads = np.concatenate([[least], first[starts]])
             lows = heads[np.cumsum(starts)]
             last, least = suffix[-1].as_py(), int(lows[-1])
-            yield batch.filter(pa.array(first > lows)).select(["k1", "k2", "at"])
+            yield batch.filter(pa.array(first > lows)).select(["first", "k1", "at"])
 
     sorted_ = suffixes.repartitionByRange(groups, "suffix").sortWithinPartitions("suffix", "first")
-    return sorted_.mapInArrow(run, "k1 long, k2 long, at long")
+    return sorted_.mapInArrow(run, "first long, k1 long, at int")
 
 
 def cut_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -233,18 +234,21 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "do
         "key", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"), "text")
     place = F.coalesce("key", F.lit(NO_KEY))
     with ScratchTables(spark) as scratch:
-        facts = scratch.write(describe_texts(rows, window), "passage-facts")
-        classes = facts.groupBy("k1", "k2").agg(F.min(place).alias("first"))
-        shared = scratch.write(shared_runs(facts).join(classes, "k1"), "passage-runs")
-        texts = scratch.write(
-            rows.withColumn("first", place).join(shared, ["k1", "k2", "first"]).dropDuplicates(["k1", "k2", "first"]), "passage-texts")
-        suffixes = scratch.write(open_suffixes(texts, window), "passage-suffixes")
-        asked = suffixes.filter("suffix is not null")
-        groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), asked.count() // SUBTREE_SUFFIXES + 1)
-        gone = (repeated_suffixes(asked, groups).union(suffixes.filter("suffix is null").select("k1", "k2", "at"))
-                .groupBy("k1", "k2").agg(F.collect_list("at").alias("places")))
-        cut = scratch.write(cut_passages(texts.select("k1", "k2", "text").join(gone, ["k1", "k2"]), window), "passage-cuts")
-        found = facts.drop("asked", "known").join(classes.join(cut, ["k1", "k2"], "left"), ["k1", "k2"])
+        with ScratchTables(spark) as large:
+            described = large.write(describe_texts(rows, window), "passage-runs")
+            facts = scratch.write(described.drop("asked", "known"), "passage-facts")
+            classes = scratch.write(facts.groupBy("k1", "k2").agg(F.min(place).alias("first")), "passage-classes")
+            shared = large.write(shared_runs(described).join(classes, "k1"), "passage-shared-runs")
+            texts = scratch.write(
+                rows.withColumn("first", place).join(shared, ["k1", "k2", "first"]).dropDuplicates(["k1", "k2", "first"]), "passage-texts")
+        with ScratchTables(spark) as large:
+            suffixes = large.write(open_suffixes(texts, window), "passage-suffixes")
+            asked = suffixes.filter("suffix is not null")
+            groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), asked.count() // SUBTREE_SUFFIXES + 1)
+            gone = scratch.write(repeated_suffixes(asked, groups).union(suffixes.filter("suffix is null").select("first", "k1", "at")), "passage-places")
+        gone = gone.groupBy("first", "k1").agg(F.collect_list("at").alias("places"))
+        cut = scratch.write(cut_passages(texts.drop("runs").join(gone, ["first", "k1"]), window), "passage-cuts")
+        found = facts.join(classes.join(cut, ["k1", "k2"], "left"), ["k1", "k2"])
         whole = (place > F.col("first")) & (F.col("n_words") >= window)
         removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
         return materialize(found.select(

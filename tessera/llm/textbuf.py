@@ -96,6 +96,8 @@ def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     """The bytes of all words with one space after each, and where each word begins there."""
     lengths = ends - starts + 1
     at = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
-    spelled = np.append(data, np.uint8(0x20))[ranges(starts, lengths)]
+    shift = np.repeat((starts - at[:-1]).astype(np.int32), lengths)
+    shift += np.arange(len(shift), dtype=np.int32)
+    spelled = np.append(data, np.uint8(0x20))[shift]
     spelled[at[1:] - 1] = 0x20
     return spelled, at
