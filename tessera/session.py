@@ -91,11 +91,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Makes Spark delete a query's shuffle files when the query ends, not when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class ScratchTables:
     """Intermediate tables of one job in the shared folder, deleted when the ``with`` block ends.
 
     A result that outlives the block must not read them: write it with
-    :func:`materialize` inside the block and return that.
+    :func:`materialize` inside the block and return that.  Every step of such a
+    job reads written tables, so the shuffle files of a step go when it ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -103,6 +108,8 @@ class ScratchTables:
         self.paths: list[str] = []
 
     def __enter__(self) -> ScratchTables:
+        self.drop_shuffles = self.spark.conf.get(DROP_SHUFFLES, "false")
+        self.spark.conf.set(DROP_SHUFFLES, "true")
         return self
 
     def write(self, df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
@@ -113,6 +120,7 @@ class ScratchTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *error) -> None:
+        self.spark.conf.set(DROP_SHUFFLES, self.drop_shuffles)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths:
             place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
