@@ -119,10 +119,20 @@ class ScratchTables:
         df.write.mode("error").parquet(path, partitionBy=by)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and delete the tables that were written under this name before; ``df`` may still read them."""
+        before = [path for path in self.paths if path.rsplit("/", 1)[-1].startswith(f"{name}-")]
+        table = self.write(df, name)
+        self.delete(before)
+        return table
+
     def __exit__(self, *error) -> None:
         self.spark.conf.set(DROP_SHUFFLES, self.drop_shuffles)
+        self.delete(self.paths)
+
+    def delete(self, paths: list[str]) -> None:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for path in self.paths:
+        for path in paths:
             place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             place.getFileSystem(conf).delete(place, True)
 
