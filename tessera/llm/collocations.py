@@ -46,14 +46,24 @@ class Piece:
         self.groups = groups.dictionary_encode()
         self.group = np.repeat(self.groups.indices.to_numpy(), np.diff(rows))
         self.group_hashes = mix(np.array([zlib.crc32(g.encode()) for g in self.groups.dictionary.to_pylist()], np.uint64))
+        self.words = hash_spans(data, starts, ends) ^ self.group_hashes[self.group]
+        self.keys = self.words
         self.spelled, self.at = spaced_words(data, starts, ends)
 
     def phrases(self, size: int, part: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """First words and keys of the phrases of ``size`` words; ``part`` is above 0 at those one word shorter that may grow."""
-        place = np.arange(max(0, len(self.stretch) - size + 1))
-        if part is not None:
-            place = place[(part[place] > 0) & (part[place + 1] > 0) & (self.stretch[place] == self.stretch[place + size - 1])]
-        return place, mix(hash_spans(self.spelled, self.at[place], self.at[place + size] - 1) ^ self.group_hashes[self.group[place]])
+        """First words and keys of the phrases of ``size`` words; ``part`` is above 0 at those one word shorter that may grow.
+
+        To be called for 1, 2, 3 ... words in turn: a key is made from that of the phrase without its last word.
+        """
+        if part is None:
+            return np.arange(len(self.words)), self.words
+        place = np.flatnonzero((part[:-1] > 0) & (part[1:] > 0))
+        place = place[place + size <= len(self.words)]
+        place = place[self.stretch[place] == self.stretch[place + size - 1]]
+        keys = mix(self.keys[place] * np.uint64(0x9E3779B97F4A7C15) + self.words[place + size - 1])
+        self.keys = np.zeros(len(self.words), np.uint64)
+        self.keys[place] = keys
+        return place, keys
 
 
 def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataFrame:
@@ -131,7 +141,7 @@ def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longes
         shared = context.broadcast(since)
         seen = scan(dealt.filter(F.col("shard") == step % shards), shared, step, shards, longest)
         going_on = seen if counts is None else seen.union(counts.filter(F.col("start") + shards > step))
-        counts = scratch.write(going_on.groupBy("key", "size", "start").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = scratch.replace(going_on.groupBy("key", "size", "start").agg(F.sum("n").alias("n")), "phrase-counts")
         shared.destroy()
         often = counts.filter(F.col("n") >= least)
         marked[slots_of(often)] = 1

@@ -32,6 +32,7 @@ WINDOW = 13
 RUN = 8                     # words of the runs that stand for windows at first
 SUBTREE_SUFFIXES = 500_000  # suffixes of one group
 SENT_AT_ONCE = 50_000       # suffixes per Arrow batch
+PIECE_BYTES = 2_500_000     # text handled at once
 
 NO_KEY = 2**63 - 1          # rows without a key come after all others
 
@@ -60,7 +61,10 @@ class Words:
     def smallest_runs(self, first: np.ndarray, size: int) -> np.ndarray:
         """The smallest hash among the runs inside each window."""
         run = self.runs(min(RUN, size))
-        return np.minimum.reduce([run[first + i] for i in range(size - min(RUN, size) + 1)])
+        least = run[first]
+        for i in range(1, size - min(RUN, size) + 1):
+            np.minimum(least, run[first + i], out=least)
+        return least
 
 
 def list_column(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
@@ -78,7 +82,7 @@ def describe_texts(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_pieces(batch.column("text")):
+            for begin, end, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
                 words, n = Words(data, offsets), end - begin
                 first, row = words.windows(window)
                 runs = words.smallest_runs(first, window)
@@ -128,7 +132,7 @@ def open_suffixes(texts: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_pieces(batch.column("text")):
+            for begin, end, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
                 words, n = Words(data, offsets), end - begin
                 first, row = words.windows(window)
                 lists = batch.column("runs").slice(begin, n)
@@ -192,7 +196,7 @@ def cut_passages(texts: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in text_pieces(batch.column("text")):
+            for begin, end, data, offsets in text_pieces(batch.column("text"), PIECE_BYTES):
                 words, n = Words(data, offsets), end - begin
                 lists = batch.column("places").slice(begin, n)
                 places = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
