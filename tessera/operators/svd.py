@@ -1,26 +1,21 @@
 """Distributed truncated SVD of a sparse matrix held as long cells.
 
 The matrix A is a DataFrame of cells ``(row, col, w)`` (documents x terms).
-The decomposition is randomized subspace iteration with Rayleigh-Ritz
-extraction (Halko, Martinsson & Tropp, SIAM Review 2011):
-
-* a block Q of ``m`` (default 6k) orthonormal column-space vectors is kept as a
-  DataFrame ``(col, vec)`` -- one row per term, never collected;
-* each pass forms Y = A Q and Z = A^T Y with equi-joins on the cell keys and
-  a JVM vector-sum aggregate, then re-orthonormalizes Z through its small
-  m x m Gram matrix (the only data that reaches the driver);
-* the singular values of A Q (from the Gram matrix of Y) are tracked and
-  the iteration stops when they no longer move, or after ``max_passes``;
-* the block is checkpointed into the shared checkpoint folder every pass,
-  so lineage stays short and a lost executor recomputes one pass at most.
-
-The iteration runs on the shorter side of A: when there are fewer rows than
-columns it factors A^T instead and swaps the factors, so the block that is
-rewritten every pass has min(rows, cols) rows.
-
-The result is V (column factors), U (row factors) and S, with the sign of
-each concept fixed so that the V entry of largest magnitude is positive
-(ties: smaller column id).
+Its rows and columns are dealt to blocks, and the cells are packed once into
+pieces of one row block by one column block.  Dense matrices with one row per
+row or column of A, and ``m`` columns, are kept as one binary row per block.
+
+The decomposition is randomized subspace iteration (Halko, Martinsson & Tropp,
+SIAM Review 2011): a block of ``m`` vectors is multiplied by A and by its
+transpose in turn, and made orthonormal after each product.  That takes a QR of
+every partition and one of the stacked R factors (``m x m`` each), so singular
+values far below the largest are not lost as they are in products X^T X.  The
+iteration stops when the leading singular values no longer move; if they still
+do after ``max_passes``, that is an error.
+
+The iteration starts on the shorter side of A.  The result is V (column
+factors), U (row factors) and S, with the sign of each concept fixed so that the
+V entry of largest magnitude is positive (ties: smaller column id).
 """
 
 from __future__ import annotations
@@ -29,18 +24,26 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize, ship_by_value
+from tessera.session import ScratchTables, materialize, ship_by_value
 
 ship_by_value(__name__)
 
 log = logging.getLogger(__name__)
 
+BLOCK_ROWS = 2_048      # rows or columns of A in one block, about
+CELLS_AT_ONCE = 8_192   # cells multiplied by dense rows at once
+FACTORS_AT_ONCE = 16    # R factors merged by one task, or by the driver at last
+
+# Directions shorter than this share of the longest are rounding errors.
+NOTHING = 1e-14
+
 
 @dataclass
 class SVDResult:
@@ -55,140 +58,179 @@ def vector_sum(df: DataFrame, key: str, vec: str = "vec") -> DataFrame:
     return df.groupBy(key).agg(vector_to_array(Summarizer.sum(array_to_vector(F.col(vec)))).alias("vec"))
 
 
-def multiply(cells: DataFrame, block: DataFrame, on: str, out: str) -> DataFrame:
-    """Sparse times dense: for each ``out`` key, sum over cells of w x block[on]."""
-    joined = cells.join(block.withColumnRenamed("key", on), on)
-    scaled = joined.select(F.col(out).alias("key"), F.transform("vec", lambda x: x * F.col("w")).alias("vec"))
-    return vector_sum(scaled, "key")
-
+def in_blocks(cells: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """(key, block, place): every key's block, and its place there in key order."""
+    keys = cells.select(key).distinct()
+    blocks = max(1, keys.count() // block_rows)
+    placed = keys.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
+    return placed.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy(key)) - 1)
 
-def gram(block: DataFrame, m: int) -> np.ndarray:
-    """X^T X of a distributed block (key, vec) with m columns."""
 
-    def partial(batches):
-        g = np.zeros((m, m))
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf["vec"].to_numpy())
-                g += x.T @ x
-        yield pd.DataFrame({"g": [g.ravel()]})
-
-    parts = block.select("vec").mapInPandas(partial, "g array<double>")
-    total = parts.agg(vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g")).first()["g"]
-    return np.asarray(total, dtype=float).reshape(m, m)
+def dense(rows: pa.Array, m: int) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.float64).reshape(-1, m) for x in rows]
 
 
-def times(block: DataFrame, mat: np.ndarray) -> DataFrame:
-    """Each row vector multiplied by a small matrix (rows of block @ mat)."""
-    mat = np.asarray(mat, dtype=float)
+def start_block(index: DataFrame, m: int, seed: int) -> DataFrame:
+    """(block, x): normal random numbers, the same for the same keys."""
 
-    def apply(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["vec"].to_numpy()) @ mat
-            yield pd.DataFrame({"key": pdf["key"], "vec": list(x)})
+    def run(batches):
+        for batch in batches:
+            x = [np.random.default_rng([seed, b]).standard_normal((n, m)).tobytes() for b, n in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x, pa.binary())], ["block", "x"])
 
-    return block.mapInPandas(apply, "key " + dict(block.dtypes)["key"] + ", vec array<double>")
+    return index.groupBy("block").agg(F.count("*").alias("n")).mapInArrow(run, "block int, x binary")
 
 
-def orthonormal_basis(block: DataFrame, m: int, rel_tol: float = 1e-12) -> tuple[DataFrame, int]:
-    """Orthonormalize the columns of a distributed block through its Gram matrix.
+def multiply(pieces: DataFrame, x: DataFrame, mix: np.ndarray, given: str, wanted: str) -> DataFrame:
+    """(block, x) of A times ``x`` times the small matrix ``mix``; ``given`` and ``wanted`` are the sides r and c, or c and r."""
+    m = mix.shape[0]
 
-    Directions whose eigenvalue is below ``rel_tol`` of the largest are
-    dropped, so a block wider than the matrix rank shrinks to that rank.
-    """
-    g = gram(block, m)
-    lam, w = np.linalg.eigh(g)
-    order = np.argsort(lam)[::-1]
-    lam, w = lam[order], w[:, order]
-    keep = lam > rel_tol * max(lam[0], 1e-300)
-    r = int(keep.sum())
-    return times(block, w[:, keep] / np.sqrt(lam[keep])), r
-
-
-def gaussian_block(keys: DataFrame, key: str, m: int, seed: int = 17) -> DataFrame:
-    """(key, vec): m standard normal entries per key, a pure function of (key, seed)."""
-    mask = (1 << 53) - 1
-
-    def uniform(i, salt):
-        h = F.xxhash64(F.col(key), i, F.lit(seed), F.lit(salt))
-        return (h.bitwiseAND(F.lit(mask)).cast("double") + 0.5) / float(1 << 53)
-
-    idx = F.sequence(F.lit(0), F.lit(m - 1))
-    vec = F.transform(idx, lambda i: F.sqrt(-2.0 * F.log(uniform(i, 1))) * F.cos(2.0 * np.pi * uniform(i, 2)))
-    return keys.select(F.col(key).alias("key"), vec.alias("vec"))
+    def partial(batches):
+        for batch in batches:
+            sums = []
+            for cells, size, rows in zip(batch.column("cells"), batch.column("size").to_pylist(), dense(batch.column("x"), m)):
+                cells = cells.values
+                at, of, w = (cells.field(f).to_numpy(zero_copy_only=False) for f in (wanted, given, "w"))
+                order = np.argsort(at, kind="stable")
+                at, of, w = at[order], of[order], w[order]
+                total = np.zeros((size, m))
+                for i in range(0, len(at), CELLS_AT_ONCE):
+                    a = at[i:i + CELLS_AT_ONCE]
+                    heads = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+                    total[a[heads]] += np.add.reduceat(rows[of[i:i + CELLS_AT_ONCE]] * w[i:i + CELLS_AT_ONCE, None], heads)
+                sums.append(total.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("to"), pa.array(sums, pa.binary())], ["block", "x"])
+
+    def add_up(batches):
+        block, total = None, None
+        for batch in batches:
+            for b, rows in zip(batch.column("block").to_pylist(), dense(batch.column("x"), m)):
+                if b != block and total is not None:
+                    yield finished(block, total)
+                    total = None
+                block, total = b, rows.copy() if total is None else total + rows
+        if total is not None:
+            yield finished(block, total)
+
+    def finished(block, total):
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(total @ mix).tobytes()], pa.binary())], ["block", "x"])
+
+    joined = pieces.join(x.withColumnRenamed("block", f"block_{given}"), f"block_{given}")
+    parts = joined.select(F.col(f"block_{wanted}").alias("to"), F.col(f"size_{wanted}").alias("size"), "cells", "x").mapInArrow(partial, "block int, x binary")
+    return parts.repartition("block").sortWithinPartitions("block").mapInArrow(add_up, "block int, x binary")
+
+
+def triangle(x: DataFrame, m: int) -> np.ndarray:
+    """The R factor of a QR decomposition of all blocks."""
+
+    def run(batches):
+        r = np.zeros((0, m))
+        for batch in batches:
+            for rows in dense(batch.column("x"), m):
+                r = np.linalg.qr(np.vstack([r, rows]), mode="r")
+        yield pa.RecordBatch.from_arrays([pa.array([r.tobytes()], pa.binary())], ["x"])
+
+    parts, many = x.select("x").mapInArrow(run, "x binary"), x.rdd.getNumPartitions()
+    while many > FACTORS_AT_ONCE:
+        many = -(-many // FACTORS_AT_ONCE)
+        parts = parts.repartition(many).mapInArrow(run, "x binary")
+    return np.linalg.qr(np.vstack([np.frombuffer(p["x"], np.float64).reshape(-1, m) for p in parts.collect()]), mode="r")
+
+
+def change(x: DataFrame, mix: np.ndarray) -> DataFrame:
+    """Every block times a small matrix."""
+
+    def run(batches):
+        for batch in batches:
+            for i, rows in enumerate(dense(batch.column("x"), mix.shape[0])):
+                yield pa.RecordBatch.from_arrays([batch.column("block").slice(i, 1), pa.array([(rows @ mix).tobytes()], pa.binary())], ["block", "x"])
+
+    return x.mapInArrow(run, "block int, x binary")
+
+
+def orthonormal(x: DataFrame, m: int, scratch: ScratchTables, name: str) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """(y, mix, lengths): y times mix has orthonormal columns that span those of x; lengths are the singular values of x."""
+    _, lengths, v = np.linalg.svd(triangle(x, m))
+    kept = lengths > NOTHING * lengths[0]
+    mix = v[kept].T / lengths[kept]
+    if kept.any() and lengths[kept][-1] < 1e-5 * lengths[0]:
+        # Dividing by small lengths brings rounding errors up; a second turn removes them.
+        x = scratch.replace(change(x, mix), name)
+        _, again, v = np.linalg.svd(triangle(x, mix.shape[1]))
+        mix = v.T / again
+    return x, mix, lengths[kept]
+
+
+def factors(x: DataFrame, mix: np.ndarray, index: DataFrame, key: str) -> DataFrame:
+    """(key, vec): the rows of all blocks times a small matrix, by key."""
+
+    def run(batches):
+        for batch in batches:
+            for b, rows in zip(batch.column("block").to_pylist(), dense(batch.column("x"), mix.shape[0])):
+                out = rows @ mix
+                offsets = np.arange(len(out) + 1, dtype=np.int32) * mix.shape[1]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(out), b, np.int32)), pa.array(np.arange(len(out), dtype=np.int32)),
+                                                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(out.ravel()))], ["block", "place", "vec"])
+
+    return x.mapInArrow(run, "block int, place int, vec array<double>").join(index, ["block", "place"]).select(F.col(key).alias("key"), "vec")
 
 
 def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col", w: str = "w",
-                  oversample: int | None = None, max_passes: int = 40, tol: float = 1e-9,
-                  zero_tol: float = 1e-9, seed: int = 17) -> SVDResult:
+                  oversample: int | None = None, max_passes: int = 100, tol: float = 1e-12,
+                  zero_tol: float = 1e-9, seed: int = 17, block_rows: int = BLOCK_ROWS) -> SVDResult:
     """Rank-k SVD of the matrix given by cells (row, col, w).
 
     Singular values below ``zero_tol`` of the largest are treated as zero
-    and dropped, so fewer than k concepts come back for a low-rank matrix.
-    Each pass writes Z = A^T A Q to the shared folder (one job) and reads
-    its Gram matrix (one job); the next block is Z times a small matrix.
+    and dropped, so fewer than k concepts come back for a low-rank matrix, and
+    none for one of zeros.
     """
-    a = materialize(cells.select(F.col(row).alias("r"), F.col(col).alias("c"),
-                                 F.col(w).cast("double").alias("w")), "svd-cells")
-    sizes = a.agg(F.count_distinct("r").alias("n_rows"), F.count_distinct("c").alias("n_cols")).first()
-    n_rows, n_cols = sizes["n_rows"], sizes["n_cols"]
-    if n_rows == 0 or n_cols == 0:
-        raise ValueError("matrix has no cells")
-    wide = n_rows < n_cols
-    if wide:
-        # Iterate on A^T: its column side (the rows of A) is the shorter one.
-        a = a.select(F.col("c").alias("r"), F.col("r").alias("c"), "w")
-        n_rows, n_cols = n_cols, n_rows
-    cols = a.select("c").distinct()
-    # Passes times block width (the data each pass moves) stays about the same
-    # as the block widens, while the number of passes, each a fixed set of
-    # jobs, falls: on the TF-IDF matrices here 3k columns need 14 passes and
-    # 6k columns 7 for the same 1e-9 stopping rule.
-    m = min(oversample or 6 * k, n_rows, n_cols)
-    q, m = orthonormal_basis(materialize(gaussian_block(cols, "c", m, seed), "svd-start"), m)
-    prev = None
-    passes = 0
-    for passes in range(1, max_passes + 1):
-        z = materialize(multiply(a, multiply(a, q, on="c", out="r"), on="r", out="c"), "svd-block")
-        g = gram(z, m)
-        lam, wv = np.linalg.eigh(g)
-        order = np.argsort(lam)[::-1]
-        lam, wv = lam[order], wv[:, order]
-        keep = lam > 1e-24 * max(lam[0], 1e-300)
-        # Ritz estimates of sigma from the eigenvalues of (A^T A)^2 on the block.
-        top = np.sqrt(np.sqrt(np.clip(lam[keep], 0, None)))[:k]
-        q, m = times(z, wv[:, keep] / np.sqrt(lam[keep])), int(keep.sum())
-        if prev is not None and len(prev) == len(top):
-            change = float(np.max(np.abs(top - prev) / np.maximum(top, 1e-300)))
-            log.info("svd pass %d: largest relative change %.3e", passes, change)
-            if change <= tol:
-                break
-        prev = top
-    # A second orthonormalization keeps V orthonormal to machine precision.
-    q, m = orthonormal_basis(materialize(q, "svd-basis"), m)
-    q = materialize(q, "svd-basis")
-    y = materialize(multiply(a, q, on="c", out="r"), "svd-rows")
-    lam, wv = np.linalg.eigh(gram(y, m))
-    order = np.argsort(lam)[::-1]
-    lam, wv = np.clip(lam[order], 0, None), wv[:, order]
-    sigma = np.sqrt(lam)
-    keep = sigma > zero_tol * max(sigma[0], 1e-300)
-    keep[k:] = False
-    r = int(keep.sum())
-    sigma, wv = sigma[:r], wv[:, :r]
-    right = times(q, wv)
-    left = times(y, wv @ np.diag(1.0 / sigma))
-    # The sign convention looks at the factor of the original columns.
-    if wide:
-        v, u = materialize(left, "svd-v"), right
-    else:
-        v, u = materialize(right, "svd-v"), left
-    signs = _sign_convention(v, r)
-    flip = np.diag(signs)
-    return SVDResult(sigma, times(u, flip).withColumnRenamed("key", row),
-                     times(v, flip).withColumnRenamed("key", col), passes)
+    spark = cells.sparkSession
+    with ScratchTables(spark) as scratch:
+        a = scratch.write(cells.select(F.col(row).alias("r"), F.col(col).alias("c"), F.col(w).cast("double").alias("w")).filter("w != 0"), "svd-cells")
+        if a.isEmpty():
+            none = cells.limit(0)
+            empty = F.array().cast("array<double>").alias("vec")
+            return SVDResult(np.zeros(0), none.select(row, empty), none.select(col, empty), 0)
+        index = {side: scratch.write(in_blocks(a, side, block_rows), f"svd-index-{side}") for side in "rc"}
+        sizes = {side: index[side].groupBy("block").agg(F.count("*").alias(f"size_{side}")).withColumnRenamed("block", f"block_{side}") for side in "rc"}
+        placed = a
+        for side in "rc":
+            placed = placed.join(index[side].select(side, F.col("block").alias(f"block_{side}"), F.col("place").alias(f"place_{side}")), side)
+        pieces = placed.groupBy("block_r", "block_c").agg(
+            F.collect_list(F.struct(F.col("place_r").alias("r"), F.col("place_c").alias("c"), "w")).alias("cells"))
+        pieces = scratch.write(pieces.join(sizes["r"], "block_r").join(sizes["c"], "block_c"), "svd-pieces")
+
+        n = {side: index[side].count() for side in "rc"}
+        near, far = ("c", "r") if n["c"] <= n["r"] else ("r", "c")
+        # The wider the block, the fewer passes; the data that all passes move
+        # stays about the same.
+        m = min(oversample or 6 * k, *n.values())
+        q = scratch.write(start_block(index[near], m, seed), f"svd-{near}")
+        q, mix, _ = orthonormal(q, m, scratch, f"svd-{near}")
+        before, passes = None, 0
+        while True:
+            y = scratch.replace(multiply(pieces, q, mix, near, far), f"svd-{far}")
+            r = triangle(y, mix.shape[1])
+            _, sigma, v = np.linalg.svd(r)
+            top = sigma[:k]
+            if before is not None and len(before) == len(top):
+                moved = np.abs(top - before) - NOTHING * top[0]
+                log.info("svd pass %d: largest change %.3e", passes, moved.max())
+                if (moved <= tol * top).all():
+                    break
+            if passes == max_passes:
+                raise RuntimeError(f"singular values still move after {max_passes} passes")
+            before, passes = top, passes + 1
+            y, mix, _ = orthonormal(y, mix.shape[1], scratch, f"svd-{far}")
+            q = scratch.replace(multiply(pieces, y, mix, far, near), f"svd-{near}")
+            q, mix, _ = orthonormal(q, mix.shape[1], scratch, f"svd-{near}")
+        kept = sigma[:k] > zero_tol * sigma[0]
+        sigma, v = sigma[:k][kept], v[:k][kept].T
+        out = {near: materialize(factors(q, mix @ v, index[near], near), "svd-factors"),
+               far: materialize(factors(y, v / sigma, index[far], far), "svd-factors")}
+    signs = F.array(*map(F.lit, _sign_convention(out["c"], len(sigma)).tolist()))
+    u, v = (out[side].withColumn("vec", F.zip_with("vec", signs, lambda x, s: x * s)) for side in "rc")
+    return SVDResult(sigma, u.withColumnRenamed("key", row), v.withColumnRenamed("key", col), passes)
 
 
 def _sign_convention(v: DataFrame, r: int) -> np.ndarray:
