@@ -25,38 +25,37 @@ from tessera.plans.docfreq import DocFreqTable, run_daily
 from tessera.plans.upsert import CurrentFilesTable, current_versions
 from tessera.session import scratch_path
 from tessera.sources import archives, tables
+from tessera.streaming.files import append_new, stream_table
 
 log = logging.getLogger(__name__)
 
 
 def repo_archive_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Repository texts from the zipped repositories, appended to a table once per archive.
+    """Repository texts from the zipped repositories, added to a table once per archive.
 
-    Archives already present in the output table (by path) are skipped, so a
-    restarted run reads each archive once.
+    Run again with the same ``out``, it reads the archives that are new; a run
+    that was stopped goes on where it was.
     """
-    root = out or scratch_path(spark, "repo-texts")
-    src = tables.read_table(spark, folder, "repo_archives", ["path", "content"])
-    try:
-        done = spark.read.parquet(root).select("path")
-        src = src.join(done, "path", "left_anti")
-    except Exception:
-        pass
-    archives.repository_texts(src).write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    found = stream_table(spark, folder, "repo_archives.parquet", "path string, content binary", files_per_step=100)
+    return append_new(archives.repository_texts(found), out or scratch_path(spark, "repo-texts"))
 
 
 def repo_lsa_build(spark: SparkSession, folder: str, out: str | None = None, k: int = LSA.DEFAULT_K) -> DataFrame:
-    """Zipped repositories to a latent-semantic model keyed by repository; returns its singular values."""
+    """Zipped repositories to a latent-semantic model keyed by archive path; returns its singular values.
+
+    Beside the model it writes the repository texts, the in-band terms with
+    their document frequencies, the factors of each archive with the name of its
+    repository, and the counts of documents and terms.
+    """
     root = out or scratch_path(spark, "repo-lsa")
-    texts = archives.repository_texts(tables.read_table(spark, folder, "repo_archives", ["path", "content"]))
-    docs = texts.select("repo", "text")
-    corpus = CodeCorpus(docs, tables.reserved_words(spark, folder), doc="repo")
-    model = LSA.build_model(corpus.cells, corpus.vocab, f"{root}/model", "repo", k)
+    texts = repo_archive_ingest(spark, folder, f"{root}/texts")
+    corpus = CodeCorpus(texts.select("path", "text"), tables.reserved_words(spark, folder), doc="path")
+    model = LSA.build_model(corpus.cells, corpus.vocab, f"{root}/model", "path", k)
     corpus.band.select("term", "df").orderBy("df", "term").write.mode("error").parquet(f"{root}/df_band")
+    model.doc_factors.join(texts.select("path", "repo"), "path").write.mode("error").parquet(f"{root}/repo_factors")
     stats = spark.createDataFrame(
         [("documents", corpus.n_docs),
-         ("documents_with_vector", corpus.cells.select("repo").distinct().count()),
+         ("documents_with_vector", corpus.cells.select("path").distinct().count()),
          ("vocabulary", corpus.band.count())], "metric string, value bigint")
     stats.write.mode("error").parquet(f"{root}/counts")
     return model.singular_values
