@@ -49,7 +49,7 @@ def repo_lsa_build(spark: SparkSession, folder: str, out: str | None = None, k:
     """
     root = out or scratch_path(spark, "repo-lsa")
     texts = repo_archive_ingest(spark, folder, f"{root}/texts")
-    corpus = CodeCorpus(texts.select("path", "text"), tables.reserved_words(spark, folder), doc="path")
+    corpus = CodeCorpus(texts.select("path", "text"), tables.reserved_words(spark, folder), doc="path").counted_once()
     model = LSA.build_model(corpus.cells, corpus.vocab, f"{root}/model", "path", k)
     corpus.band.select("term", "df").orderBy("df", "term").write.mode("error").parquet(f"{root}/df_band")
     model.doc_factors.join(texts.select("path", "repo"), "path").write.mode("error").parquet(f"{root}/repo_factors")
@@ -120,7 +120,7 @@ def current_corpus(spark: SparkSession, folder: str) -> CodeCorpus:
 
 def source_lsa_refresh(spark: SparkSession, folder: str, root: str | None = None, k: int = LSA.DEFAULT_K) -> DataFrame:
     """Rebuild the model over current file versions and publish it atomically; returns its singular values."""
-    corpus = current_corpus(spark, folder)
+    corpus = current_corpus(spark, folder).counted_once()
     model = LSA.publish(spark, corpus.cells, corpus.vocab, root or scratch_path(spark, "published-lsa"), "file_id", k)
     return model.singular_values
 
@@ -136,7 +136,7 @@ def incremental_doc_freq(spark: SparkSession, folder: str, root: str | None = No
 def repo_term_profile(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Per repository, the n terms of largest summed TF-IDF weight over its current files."""
     cur = current_versions(tables.read_table(spark, folder, "source_files"))
-    corpus = CodeCorpus(cur.select("file_id", "text"), tables.reserved_words(spark, folder))
+    corpus = CodeCorpus(cur.select("file_id", "text"), tables.reserved_words(spark, folder)).counted_once()
     scored = (corpus.cells.join(cur.select("file_id", "repo_id"), "file_id")
               .groupBy("repo_id", "term").agg(F.sum("weight").alias("score")))
     w = Window.partitionBy("repo_id").orderBy(F.col("score").desc(), F.col("term"))
@@ -151,7 +151,7 @@ def repo_similarity_links(spark: SparkSession, folder: str) -> DataFrame:
     (repo_id, term, weight) rows, each edge meets its two profiles through
     equi-joins on repo and term, and only edges sharing a term produce rows.
     """
-    corpus = code_corpus(spark, folder)
+    corpus = code_corpus(spark, folder).counted_once()
     files = tables.source_files(spark, folder, ["file_id", "repo_id"])
     prof = (corpus.cells.join(files, "file_id").groupBy("repo_id", "term")
             .agg(F.sum("weight").alias("w")))

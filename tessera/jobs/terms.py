@@ -175,7 +175,7 @@ SELECT term, df, ln(((SELECT n FROM n_docs) + 1) / (df + 1)) AS idf FROM doc_fre
 
 def tfidf_norm(spark: SparkSession, folder: str) -> DataFrame:
     """Length-normalised TF-IDF cells over the in-band vocabulary."""
-    return code_corpus(spark, folder).cells
+    return code_corpus(spark, folder).counted_once().cells
 
 
 TFIDF_NORM_SQL = code_terms_sql("SELECT file_id, term, tf, weight FROM cells")
@@ -191,7 +191,7 @@ VOCABULARY_SQL = code_terms_sql("SELECT term_id, term, df, idf FROM vocab")
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes at each stage of building the term-document matrix."""
-    corpus = code_corpus(spark, folder)
+    corpus = code_corpus(spark, folder).counted_once()
     cells = corpus.cells
     parts = [
         corpus.docs.agg(F.count(F.lit(1)).alias("value")).select(F.lit("documents").alias("metric"), "value"),
@@ -217,7 +217,7 @@ UNION ALL SELECT 'cells', (SELECT count(*) FROM cells)""")
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """One sparse TF-IDF vector per file over the in-band vocabulary."""
-    corpus = code_corpus(spark, folder)
+    corpus = code_corpus(spark, folder).counted_once()
     return W.sparse_vectors(corpus.cells, corpus.vocab)
 
 

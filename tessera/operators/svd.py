@@ -137,6 +137,11 @@ def triangle(x: DataFrame, m: int) -> np.ndarray:
     return np.linalg.qr(np.vstack([np.frombuffer(p["x"], np.float64).reshape(-1, m) for p in parts.collect()]), mode="r")
 
 
+def lengths_of(x: DataFrame, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and right singular vectors (rows) of all blocks together."""
+    return np.linalg.svd(triangle(x, m))[1:]
+
+
 def change(x: DataFrame, mix: np.ndarray) -> DataFrame:
     """Every block times a small matrix."""
 
@@ -148,17 +153,16 @@ def change(x: DataFrame, mix: np.ndarray) -> DataFrame:
     return x.mapInArrow(run, "block int, x binary")
 
 
-def orthonormal(x: DataFrame, m: int, scratch: ScratchTables, name: str) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """(y, mix, lengths): y times mix has orthonormal columns that span those of x; lengths are the singular values of x."""
-    _, lengths, v = np.linalg.svd(triangle(x, m))
+def orthonormal(x: DataFrame, lengths: np.ndarray, v: np.ndarray, scratch: ScratchTables, name: str) -> tuple[DataFrame, np.ndarray]:
+    """(y, mix): y times mix has orthonormal columns that span those of x, given the singular values and right vectors of x."""
     kept = lengths > NOTHING * lengths[0]
     mix = v[kept].T / lengths[kept]
     if kept.any() and lengths[kept][-1] < 1e-5 * lengths[0]:
         # Dividing by small lengths brings rounding errors up; a second turn removes them.
         x = scratch.replace(change(x, mix), name)
-        _, again, v = np.linalg.svd(triangle(x, mix.shape[1]))
+        again, v = lengths_of(x, mix.shape[1])
         mix = v.T / again
-    return x, mix, lengths[kept]
+    return x, mix
 
 
 def factors(x: DataFrame, mix: np.ndarray, index: DataFrame, key: str) -> DataFrame:
@@ -206,12 +210,11 @@ def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col",
         # stays about the same.
         m = min(oversample or 6 * k, *n.values())
         q = scratch.write(start_block(index[near], m, seed), f"svd-{near}")
-        q, mix, _ = orthonormal(q, m, scratch, f"svd-{near}")
+        q, mix = orthonormal(q, *lengths_of(q, m), scratch, f"svd-{near}")
         before, passes = None, 0
         while True:
             y = scratch.replace(multiply(pieces, q, mix, near, far), f"svd-{far}")
-            r = triangle(y, mix.shape[1])
-            _, sigma, v = np.linalg.svd(r)
+            sigma, v = lengths_of(y, mix.shape[1])
             top = sigma[:k]
             if before is not None and len(before) == len(top):
                 moved = np.abs(top - before) - NOTHING * top[0]
@@ -221,9 +224,9 @@ def truncated_svd(cells: DataFrame, k: int, row: str = "row", col: str = "col",
             if passes == max_passes:
                 raise RuntimeError(f"singular values still move after {max_passes} passes")
             before, passes = top, passes + 1
-            y, mix, _ = orthonormal(y, mix.shape[1], scratch, f"svd-{far}")
+            y, mix = orthonormal(y, sigma, v, scratch, f"svd-{far}")
             q = scratch.replace(multiply(pieces, y, mix, far, near), f"svd-{near}")
-            q, mix, _ = orthonormal(q, mix.shape[1], scratch, f"svd-{near}")
+            q, mix = orthonormal(q, *lengths_of(q, mix.shape[1]), scratch, f"svd-{near}")
         kept = sigma[:k] > zero_tol * sigma[0]
         sigma, v = sigma[:k][kept], v[:k][kept].T
         out = {near: materialize(factors(q, mix @ v, index[near], near), "svd-factors"),

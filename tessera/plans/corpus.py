@@ -9,7 +9,7 @@ Catalyst shares the common sub-plans inside one query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import terms as TM
 from tessera.operators import weights as W
+from tessera.session import materialize
 from tessera.sources import tables
 
 DF_LO = 10
@@ -32,6 +33,14 @@ class CodeCorpus:
     doc: str = "file_id"
     lo: int = DF_LO
     hi: int = DF_HI
+    counted: DataFrame | None = None
+
+    def counted_once(self) -> CodeCorpus:
+        """The same corpus with its term frequencies written to the shared folder.
+
+        For jobs that need them more than once: the texts are then cut into terms once.
+        """
+        return replace(self, counted=materialize(self.tf, "term-frequencies"))
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -39,7 +48,7 @@ class CodeCorpus:
 
     @cached_property
     def tf(self) -> DataFrame:
-        return TM.term_freq(self.terms, doc=self.doc)
+        return TM.term_freq(self.terms, doc=self.doc) if self.counted is None else self.counted
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -67,7 +76,8 @@ class CodeCorpus:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return W.tfidf_norm(self.tf, self.totals, self.band, doc=self.doc)
+        totals = self.tf.groupBy(self.doc).agg(F.sum("tf").alias("n_terms"))
+        return W.tfidf_norm(self.tf, totals, self.band, doc=self.doc)
 
 
 def code_corpus(spark: SparkSession, folder: str, lo: int = DF_LO, hi: int = DF_HI) -> CodeCorpus:

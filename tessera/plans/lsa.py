@@ -129,6 +129,7 @@ def code_model(spark: SparkSession, folder: str, corpus: CodeCorpus, key: str, k
                  _table_stamp(folder, ["source_files", "reserved_words"]))
     model = _MODELS.get(cache_key)
     if model is None:
+        corpus = corpus.counted_once()
         model = build_model(corpus.cells, corpus.vocab, scratch_path(spark, f"lsa-{key}"), corpus.doc, k)
         _MODELS[cache_key] = model
     return model
