@@ -15,10 +15,10 @@ from pyspark.sql.window import Window
 
 from tessera.operators import neighbours as NB
 from tessera.operators import similarity as SIM
-from tessera.operators import terms as TM
-from tessera.operators.svd import vector_sum
 from tessera.plans import lsa as LSA
 from tessera.plans.corpus import code_corpus
+from tessera.plans.questions import fold_in, rank_docs, term_set_vectors
+from tessera.session import materialize
 from tessera.sources import tables
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,21 @@ def doc_factor_rows(spark: SparkSession, folder: str) -> DataFrame:
     return SIM.unit_rows(LSA.scaled_doc_vectors(model(spark, folder)))
 
 
+def concept_count_choice(spark: SparkSession, folder: str, counts: tuple[int, ...] = (10, 25, 50, 100), n: int = N_TOP) -> DataFrame:
+    """For each number of concepts: the share of the matrix it keeps, and how often a file's nearest files are of its own repository."""
+    m = model(spark, folder)
+    whole = code_corpus(spark, folder).counted_once().cells.agg(F.sum(F.col("weight") * F.col("weight"))).first()[0]
+    counts = [k for k in counts if k <= m.k]
+    kept = spark.createDataFrame([(k, float((m.sigma[:k] ** 2).sum() / whole)) for k in counts], "k int, kept double")
+    if not counts:
+        return kept.withColumn("same_repo", F.lit(None).cast("double"))
+    near = SIM.top_k_by_length(LSA.scaled_doc_vectors(m).withColumnRenamed("file_id", "id"), counts, n)
+    repos = tables.source_files(spark, folder, ["file_id", "repo_id"])
+    pairs = (near.join(repos.toDF("qid", "own"), "qid").join(repos.toDF("cid", "other"), "cid")
+             .groupBy("length", "qid").agg(F.avg((F.col("own") == F.col("other")).cast("double")).alias("share")))
+    return kept.join(pairs.groupBy(F.col("length").alias("k")).agg(F.avg("share").alias("same_repo")), "k", "left")
+
+
 def doc_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
     """For every file, the n files of highest cosine in concept space (itself included)."""
     docs = doc_factor_rows(spark, folder)
@@ -100,16 +115,10 @@ def term_term_topk(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
             .select("term", "rank", "other_term", "score"))
 
 
-def _rank_docs(m: LSA.LsaModel, queries: DataFrame, qid: str, n: int) -> DataFrame:
-    docs = SIM.unit_rows(LSA.scaled_doc_vectors(m)).withColumnRenamed(m.doc, "cid")
-    ranked = SIM.top_k(queries.select(F.col(qid).alias("qid"), "vec"), docs, n)
-    return ranked.select(F.col("qid").alias(qid), "rank", F.col("cid").alias(m.doc), "score")
-
-
 def term_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
     """For every vocabulary term t, the files ranked by unit(U S)[d] . V[t]."""
     m = model(spark, folder)
-    ranked = _rank_docs(m, m.term_factors.select("term_id", "vec"), "term_id", n)
+    ranked = rank_docs(m, m.term_factors.select("term_id", "vec"), "term_id", n)
     return ranked.join(m.vocabulary.select("term_id", "term"), "term_id").select("term", "rank", "file_id", "score")
 
 
@@ -132,32 +141,14 @@ def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def terms_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
-    """Files most relevant to each term-set question: q = sum of idf_t x V[t] over its terms."""
+    """Files most relevant to each term-set question: q = sum of idf_t x V[t] over its terms.
+
+    Questions that get no ranking are written to the shared folder with their unknown terms.
+    """
     m = model(spark, folder)
-    asked = _question_terms(spark, folder)
-    known = asked.join(m.vocabulary.select("term", "term_id", "idf"), "term", "left")
-    ok = known.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.count("term_id").alias("n_known")) \
-        .filter(F.col("n") == F.col("n_known")).select("query_id")
-    rows = known.join(ok, "query_id", "left_semi").join(m.term_factors.select("term_id", "vec"), "term_id")
-    scaled = rows.select("query_id", F.transform("vec", lambda x: x * F.col("idf")).alias("vec"))
-    qv = vector_sum(scaled, "query_id").withColumnRenamed("key", "query_id")
-    return _rank_docs(m, qv, "query_id", n)
-
-
-def fold_in(m: LSA.LsaModel, docs: DataFrame, reserved: DataFrame, doc: str = "doc_id") -> DataFrame:
-    """(doc, vec): q = sum over known terms of (tf x idf / n_all) x V[t]; zero vector when none known."""
-    terms = TM.code_terms(docs, reserved, doc=doc)
-    tf = TM.term_freq(terms, doc=doc)
-    n_all = tf.groupBy(doc).agg(F.sum("tf").alias("n_all"))
-    cells = (tf.join(m.vocabulary.select("term", "term_id", "idf"), "term")
-             .join(n_all, doc)
-             .join(m.term_factors.select("term_id", "vec"), "term_id"))
-    scaled = cells.select(doc, F.transform("vec", lambda x: x * (F.col("tf") * F.col("idf") / F.col("n_all")))
-                          .alias("vec"))
-    qv = vector_sum(scaled, doc).withColumnRenamed("key", doc)
-    zero = F.array_repeat(F.lit(0.0), m.k)
-    return (docs.select(doc).join(qv, doc, "left")
-            .select(doc, F.coalesce("vec", zero).alias("vec")))
+    materialize(unknown_query_terms(spark, folder), "unknown-query-terms")
+    qv = term_set_vectors(m, _question_terms(spark, folder), "query_id")
+    return rank_docs(m, qv, "query_id", n)
 
 
 def arrivals_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,4 +159,4 @@ def new_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
     """Unseen arriving documents folded into the model, with the files most similar to each."""
     m = model(spark, folder)
     qv = fold_in(m, arrivals_first(spark, folder), tables.reserved_words(spark, folder))
-    return _rank_docs(m, qv, "doc_id", n)
+    return rank_docs(m, qv, "doc_id", n)

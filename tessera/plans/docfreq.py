@@ -7,27 +7,22 @@ of a version that became current, -1 for each term of a version it
 replaced.  The delta is added to the document-frequency table with a full
 outer join on term.  A late older version never becomes current and so
 changes nothing.  Both tables are written as a new version, then a commit
-file recording the last merged day is replaced atomically; a restart reads
-that file and resumes at the first day after it.
+records it with the last merged day; a restart resumes at the first day after
+that.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import terms as TM
+from tessera.plans.commits import CommitLog
 from tessera.plans.upsert import STATE_COLUMNS, current_versions
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _term_sets(versions: DataFrame, reserved: DataFrame) -> DataFrame:
     return TM.code_terms(versions.select("file_id", "text"), reserved).distinct()
 
@@ -37,13 +32,10 @@ class DocFreqTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.reserved = reserved
+        self.log = CommitLog(spark, self.root)
 
     def _info(self) -> dict:
-        try:
-            with open(f"{_local(self.root)}/COMMIT") as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return {"version": None, "last_day": None}
+        return self.log.last()[1] or {"version": None, "last_day": None}
 
     def last_day(self) -> str | None:
         return self._info()["last_day"]
@@ -63,7 +55,7 @@ class DocFreqTable:
 
     def merge(self, deliveries: DataFrame, last_day: str) -> None:
         """Merge deliveries of days up to ``last_day`` (ISO date) that follow the last merged day."""
-        old = self.state()
+        number, old = self.log.last()[0], self.state()
         rows = deliveries.select(*STATE_COLUMNS)
         touched = rows.select("repo_id", "path").distinct()
         old_touched = old.join(touched, ["repo_id", "path"], "left_semi")
@@ -80,11 +72,7 @@ class DocFreqTable:
         version = f"v-{uuid.uuid4().hex[:12]}"
         df.write.mode("error").parquet(f"{self.root}/{version}/doc_freq")
         state.write.mode("error").parquet(f"{self.root}/{version}/current")
-        os.makedirs(_local(self.root), exist_ok=True)
-        tmp = f"{_local(self.root)}/.COMMIT-{version}"
-        with open(tmp, "w") as fh:
-            json.dump({"version": version, "last_day": last_day}, fh)
-        os.replace(tmp, f"{_local(self.root)}/COMMIT")
+        self.log.add(number, {"version": version, "last_day": last_day})
 
 
 def run_daily(table: DocFreqTable, deliveries: DataFrame, period: str = "year") -> DocFreqTable:

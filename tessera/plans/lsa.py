@@ -8,15 +8,13 @@ A model is four tables written side by side into one folder:
 * ``singular_values`` (concept, sigma)
 
 Building reads the TF-IDF cells of a corpus, factorizes them with the
-distributed truncated SVD, and writes the tables.  Publishing a model under
-a name writes a new versioned folder and then a small pointer file naming
-it, so readers see either the old or the new model, never a mix.
+distributed truncated SVD, and writes the tables.  Publishing a model writes a
+new versioned folder and then commits it, so readers see either the old or the
+new model, never a mix.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -25,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.svd import truncated_svd
+from tessera.plans.commits import CommitLog
 from tessera.plans.corpus import CodeCorpus
 from tessera.session import materialize, scratch_path
+from tessera.sources.tables import table_path
 
 DEFAULT_K = 100
 
@@ -84,49 +84,43 @@ def load_model(spark: SparkSession, path: str, doc: str = "file_id") -> LsaModel
 
 def publish(spark: SparkSession, cells: DataFrame, vocab: DataFrame, root: str, doc: str = "file_id",
             k: int = DEFAULT_K) -> LsaModel:
-    """Build a new model version under ``root`` and then point ``root/CURRENT`` at it.
+    """Build a new model version under ``root`` and then commit it.
 
-    The pointer is written to a temporary name and renamed over the old
-    one, an atomic replace on a POSIX file system, so readers never see a
-    half-written model.
+    Readers see the old or the new model, never a half-written one.
     """
+    log = CommitLog(spark, root)
+    number, _ = log.last()
     version = f"v-{uuid.uuid4().hex[:12]}"
     model = build_model(cells, vocab, f"{root}/{version}", doc, k)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    tmp = f"{local_root}/.CURRENT-{version}"
-    with open(tmp, "w") as fh:
-        json.dump({"version": version}, fh)
-    os.replace(tmp, f"{local_root}/CURRENT")
+    log.add(number, {"version": version, "doc": doc})
     return model
 
 
-def load_current(spark: SparkSession, root: str, doc: str = "file_id") -> LsaModel:
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    with open(f"{local_root}/CURRENT") as fh:
-        version = json.load(fh)["version"]
-    return load_model(spark, f"{root}/{version}", doc)
+def load_current(spark: SparkSession, root: str) -> LsaModel:
+    """The model that was published last under ``root``."""
+    _, info = CommitLog(spark, root).last()
+    if not info:
+        raise FileNotFoundError(f"no model was published under {root}")
+    return load_model(spark, f"{root}/{info['version']}", info["doc"])
 
 
 _MODELS: dict[tuple, LsaModel] = {}
 
 
-def _table_stamp(folder: str, names: list[str]) -> tuple:
+def _table_stamp(spark: SparkSession, folder: str, names: list[str]) -> tuple:
+    """Changes when one of the tables does: time and size of its file or folder."""
     stamp = []
-    for n in names:
-        p = f"{folder.rstrip('/')}/{n}.parquet"
-        try:
-            st = os.stat(p)
-            stamp.append((n, st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamp.append((n, None, None))
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stamp.append((name, files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()))
     return tuple(stamp)
 
 
 def code_model(spark: SparkSession, folder: str, corpus: CodeCorpus, key: str, k: int = DEFAULT_K) -> LsaModel:
     """The model of a corpus, built once per session and table version, then reused."""
     cache_key = (spark.sparkContext.applicationId, folder, key, k,
-                 _table_stamp(folder, ["source_files", "reserved_words"]))
+                 _table_stamp(spark, folder, ["source_files", "reserved_words"]))
     model = _MODELS.get(cache_key)
     if model is None:
         corpus = corpus.counted_once()

@@ -78,3 +78,22 @@ def test_doc_doc_topk(spark, sf001, dense):
         rows = sorted(got[d])
         assert [r[0] for r in rows] == list(range(1, len(order) + 1))
         _same_ranking([(o, sc) for _, o, sc in rows], [(docs[j], cos[i, j]) for j in order])
+
+
+def test_number_of_concepts(spark, sf001, dense):
+    docs, _, u, s, _ = dense
+    con = duck(sf001)
+    repo = dict(con.execute("SELECT DISTINCT file_id, repo_id FROM source_files").fetchall())
+    whole = sum(w * w for (w,) in con.execute(f"SELECT weight FROM ({terms.TFIDF_NORM_SQL})").fetchall())
+    repos = np.array([repo[d] for d in docs])
+    got = {r["k"]: r for r in lsa.concept_count_choice(spark, sf001).collect()}
+    assert sorted(got) == [10, 25, 50, 100]
+    for k, row in got.items():
+        x = (u * s)[:, :k]
+        keep = np.linalg.norm(x, axis=1) > 0
+        x = x[keep] / np.linalg.norm(x[keep], axis=1)[:, None]
+        cos = x @ x.T
+        np.fill_diagonal(cos, -2)
+        order = np.lexsort((np.broadcast_to(docs[keep], cos.shape), -cos), axis=1)[:, :10]
+        assert abs(row["kept"] - (s[:k] ** 2).sum() / whole) < 1e-6
+        assert abs(row["same_repo"] - (repos[keep][order] == repos[keep][:, None]).mean()) < 0.01
