@@ -48,7 +48,7 @@ class Piece:
         self.group_hashes = mix(np.array([zlib.crc32(g.encode()) for g in self.groups.dictionary.to_pylist()], np.uint64))
         self.words = hash_spans(data, starts, ends) ^ self.group_hashes[self.group]
         self.keys = self.words
-        self.spelled, self.at = spaced_words(data, starts, ends)
+        self.text = data, starts, ends
 
     def phrases(self, size: int, part: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """First words and keys of the phrases of ``size`` words; ``part`` is above 0 at those one word shorter that may grow.
@@ -67,8 +67,9 @@ class Piece:
 
 
 def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataFrame:
-    """(key, size, start, n) of the phrases that are due at this step; the key is a hash of phrase and group.
+    """(key, cycle, n) of the phrases that are due at this step; the key is a hash of phrase and group.
 
+    ``cycle`` is 16 times the step at which the phrase began, plus its words.
     ``since`` is the broadcast table of slots: the step from which phrases
     above a frequent one may be counted, 0 where there is none.
     """
@@ -85,10 +86,10 @@ def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataF
                     due = (start <= step) & (step < start.astype(int) + shards)
                     found, one, n = np.unique(keys[due], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(n), size, np.int32)), pa.array(start[due][one].astype(np.int32)), pa.array(n)],
-                        ["key", "size", "start", "n"])
+                        [pa.array(found.view(np.int64)), pa.array(start[due][one].astype(np.int32) * 16 + size), pa.array(n)],
+                        ["key", "cycle", "n"])
 
-    return shard.select("grp", "text").mapInArrow(run, "key long, size int, start int, n long")
+    return shard.select("grp", "text").mapInArrow(run, "key long, cycle int, n long")
 
 
 def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
@@ -98,7 +99,8 @@ def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
         for batch in batches:
             for begin, end, data, offsets in text_pieces(batch.column("text")):
                 piece, part = Piece(data, offsets, batch.column("grp").slice(begin, end - begin)), None
-                text, names = piece.spelled.tobytes(), piece.groups.dictionary
+                spelled, at = spaced_words(*piece.text)
+                text, names = spelled.tobytes(), piece.groups.dictionary
                 words = np.bincount(piece.group, minlength=len(names))
                 yield pa.RecordBatch.from_arrays([names, pa.array([""] * len(names)), pa.array(np.zeros(len(names), np.int32)), pa.array(words)],
                                                  ["grp", "phrase", "size", "n"])
@@ -109,7 +111,7 @@ def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
                     often = part[place] > 0
                     _, one, n = np.unique(keys[often], return_index=True, return_counts=True)
                     i = place[often][one]
-                    phrases = [text[a:b] for a, b in zip(piece.at[i].tolist(), (piece.at[i + size] - 1).tolist())]
+                    phrases = [text[a:b] for a, b in zip(at[i].tolist(), (at[i + size] - 1).tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [names.take(pa.array(piece.group[i])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.full(len(i), size, np.int32)),
                          pa.array(n)], ["grp", "phrase", "size", "n"])
@@ -140,12 +142,12 @@ def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longes
     while step <= last:
         shared = context.broadcast(since)
         seen = scan(dealt.filter(F.col("shard") == step % shards), shared, step, shards, longest)
-        going_on = seen if counts is None else seen.union(counts.filter(F.col("start") + shards > step))
-        counts = scratch.replace(going_on.groupBy("key", "size", "start").agg(F.sum("n").alias("n")), "phrase-counts")
+        going_on = seen if counts is None else seen.union(counts.filter(F.shiftright("cycle", 4) + shards > step))
+        counts = scratch.replace(going_on.groupBy("key", "cycle").agg(F.sum("n").alias("n")), "phrase-counts")
         shared.destroy()
         often = counts.filter(F.col("n") >= least)
         marked[slots_of(often)] = 1
-        found = slots_of(often.filter(F.col("size") < longest))
+        found = slots_of(often.filter(F.col("cycle") % 16 < longest))
         new = found[since[found] == 0]
         since[new] = step + 1
         if len(new):
