@@ -1,72 +1,19 @@
-"""Feature hashing of terms into a fixed number of buckets.
-
-The bucket of a term is the standard 32-bit MurmurHash3 (x86 variant) of its
-UTF-8 bytes with seed 42, read as a signed int, taken non-negatively modulo
-the bucket count -- the same mapping as ``pyspark.ml.feature.HashingTF``.
-Spark SQL's ``hash()`` differs from the standard on the trailing bytes, so
-the hash is computed by a small vectorized helper, applied once per
-distinct term rather than once per occurrence, and joined back.
-"""
+"""Feature hashing of terms into a fixed number of buckets, with Spark's own ``HashingTF``."""
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from tessera.session import ship_by_value
-
-ship_by_value(__name__)
 
 NUM_BUCKETS = 1 << 18
-SEED = 42
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """Standard MurmurHash3 x86 32-bit, returned as a signed int."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & _MASK
-    n_blocks = len(data) // 4
-    for i in range(n_blocks):
-        k = int.from_bytes(data[4 * i: 4 * i + 4], "little")
-        k = _rotl((k * c1) & _MASK, 15)
-        h ^= (k * c2) & _MASK
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
-    tail = data[4 * n_blocks:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = _rotl((k * c1) & _MASK, 15)
-        h ^= (k * c2) & _MASK
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def bucket_of(term: str, num_buckets: int = NUM_BUCKETS) -> int:
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-def bucket_column(col, num_buckets: int = NUM_BUCKETS):
-    @pandas_udf("int")
-    def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: bucket_of(t, num_buckets)).astype("int32")
-
-    return _bucket(col)
 
 
 def hashed_counts(tf: DataFrame, doc: str = "file_id", num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """(doc, bucket, n): summed term counts per hash bucket."""
-    buckets = tf.select("term").distinct().withColumn("bucket", bucket_column(F.col("term"), num_buckets))
+    """(doc, bucket, n): summed term counts per hash bucket; every distinct term is hashed once."""
+    hasher = HashingTF(numFeatures=num_buckets, inputCol="terms", outputCol="hashed")
+    hashed = hasher.transform(tf.select("term").distinct().withColumn("terms", F.array("term")))
+    buckets = hashed.select("term", F.unwrap_udt("hashed")["indices"][0].alias("bucket"))
     return (tf.join(buckets, "term").groupBy(doc, "bucket")
             .agg(F.sum("tf").cast("double").alias("n")))
 

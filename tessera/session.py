@@ -116,7 +116,8 @@ class ScratchTables:
         """Write ``df`` and read it back; a folder for each value of the columns ``by`` lets readers skip the others."""
         path = scratch_path(self.spark, name)
         self.paths.append(path)
-        df.write.mode("error").parquet(path, partitionBy=by)
+        # A table in folders is one to be read often, which pays for the tighter packing.
+        df.write.mode("error").parquet(path, partitionBy=by, compression="zstd" if by else None)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:

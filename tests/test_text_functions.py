@@ -1,65 +1,104 @@
-"""Column functions on small hand-made rows, including awkward ones."""
+"""Column functions on random rows, against scanners that read one character at a time."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.operators.hashing import bucket_of, murmur3_32
-
-
-def _apply(spark, fn, values):
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    return [r[0] for r in df.select(fn(F.col("s"))).collect()]
-
-
-def test_camel_split_examples(spark):
-    cases = {
-        "plain": "plain", "Invoice": "Invoice", "openPort": "open Port", "URL": "URL", "readJSONFile": "read JSON File",
-        "XRay": "X Ray", "utf8Reader": "utf8 Reader", "": "",
-    }
-    assert _apply(spark, T.camel_split, list(cases)) == list(cases.values())
-
-
-def test_strip_comments_state_machine(spark):
-    cases = [
-        ("int n; // how many\n n++/* one more */;", "int n; \n n++;"),
-        ("a/**/b", "ab"),
-        ('x="/*no*/";', 'x="/*no*/";'),
-        ('"a\\"//b"', '"a\\"//b"'),
-        ("a//b\r\nc", "a\nc"),
-        ("a/b", "a/b"),
-        ("a/", "a"),
-        ('/"//x"', '/"'),
-        ("a/*b", "a"),
-        ("", ""),
-    ]
-    got = _apply(spark, T.strip_comments, [c[0] for c in cases])
-    assert got == [c[1] for c in cases]
-
-
-def test_strip_comments_plain(spark):
-    got = _apply(spark, lambda c: T.strip_comments_plain(c, " "), ['a/*x*/b//c\rd', 's="//x"', "a/*open"])
-    assert got == ["a b \rd", 's=" ', "a/*open"]
-
-
-def test_letters_only_keeps_length(spark):
-    got = _apply(spark, T.letters_only, ["a1\tb-é\u000bc"])
-    assert got == ["a \tb  \u000bc"]
-
-
-def test_murmur3_matches_published_vectors():
-    # Standard MurmurHash3 x86_32 values for seed 0.
-    assert murmur3_32(b"", 0) == 0
-    assert murmur3_32(b"hello", 0) == 613153351
-    assert 0 <= bucket_of("abc") < (1 << 18)
-
-
-def test_hashing_matches_spark_ml(spark):
-    from pyspark.ml.feature import HashingTF
-
-    words = ["abc", "bcd", "cde", "abc", "cde", "def", "cde", "forEach", "x"]
-    d = spark.createDataFrame([(words,)], "w array<string>")
-    v = HashingTF(inputCol="w", outputCol="v", numFeatures=1 << 18).transform(d).first().v
-    mine = {}
-    for w in words:
-        mine[bucket_of(w)] = mine.get(bucket_of(w), 0) + 1
-    assert dict(zip(v.indices.tolist(), v.values.tolist())) == mine
+from tessera.operators.hashing import hashed_counts, hashed_idf
+
+
+def applied(spark, function, values):
+    rows = spark.createDataFrame(list(enumerate(values)), "i long, s string").repartition(4)
+    return [r[1] for r in sorted(rows.select("i", function(F.col("s"))).collect())]
+
+
+def random_texts(seed, alphabet, longest=30, n=3_000):
+    rng = random.Random(seed)
+    return ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, longest))) for _ in range(n)]
+
+
+def split_by_case(word):
+    out = ""
+    for i, c in enumerate(word):
+        if i and c.isupper() and (not word[i - 1].isupper() or word[i + 1:i + 2].islower()):
+            out += " "
+        out += c
+    return out
+
+
+def without_comments(code):
+    out, i = "", 0
+    while i < len(code):
+        if code[i] == '"':
+            start, i = i, i + 1
+            while i < len(code) and code[i] != '"':
+                i += 2 if code[i] == "\\" else 1
+            i += 1
+            out += code[start:i]
+        elif code.startswith("/*", i):
+            end = code.find("*/", i + 2)
+            i = len(code) if end < 0 else end + 2
+        elif code.startswith("//", i):
+            end = code.find("\n", i)
+            i = len(code) if end < 0 else end
+        elif code[i] == "/":
+            out += code[i:i + 2] if i + 1 < len(code) else ""
+            i += 2
+        else:
+            out += code[i]
+            i += 1
+    return out
+
+
+def without_plain_comments(code, instead):
+    out, i = "", 0
+    while i < len(code):
+        end = code.find("*/", i + 2) if code.startswith("/*", i) else -1
+        if end >= 0:
+            out, i = out + instead, end + 2
+        elif code.startswith("//", i):
+            out += instead
+            while i < len(code) and code[i] not in "\r\n":
+                i += 1
+        else:
+            out, i = out + code[i], i + 1
+    return out
+
+
+def test_identifiers_are_split_by_case(spark):
+    words = random_texts(1, "abcXYZ", 12)
+    assert applied(spark, T.camel_split, words) == [split_by_case(w) for w in words]
+
+
+def test_comments_go_and_strings_stay(spark):
+    code = random_texts(2, '//**""\\ax \r\n')
+    assert applied(spark, T.strip_comments, code) == [without_comments(c) for c in code]
+
+
+def test_comments_are_replaced_whatever_quotes_say(spark):
+    code = random_texts(3, '//**"ax \r\n')
+    assert applied(spark, lambda c: T.strip_comments_plain(c, "$1\\"), code) == [without_plain_comments(c, "$1\\") for c in code]
+
+
+def test_other_characters_become_spaces(spark):
+    texts = random_texts(4, "aZ9_-é世\t\n\r\f\v  ")
+    assert applied(spark, T.letters_only, texts) == ["".join(c if c in "aZ\t\n\r\f\v " else " " for c in t) for t in texts]
+
+
+def test_hashed_counts_and_weights(spark):
+    rng = random.Random(5)
+    files = {i: Counter(rng.choices(["a", "bc", "déf", "ghij", "klmno", "p"], k=rng.randint(1, 9))) for i in range(40)}
+    tf = spark.createDataFrame([(i, t, n) for i, c in files.items() for t, n in c.items()], "file_id long, term string, tf long")
+    hasher, want = HashingTF(numFeatures=4), defaultdict(float)
+    for i, c in files.items():
+        for t, n in c.items():
+            want[i, hasher.indexOf(t)] += n
+    counts = hashed_counts(tf, num_buckets=4)
+    assert {(r["file_id"], r["bucket"]): r["n"] for r in counts.collect()} == want
+    df = Counter(b for _, b in want)
+    for r in hashed_idf(counts, 40).collect():
+        assert math.isclose(r["weight"], want[r["file_id"], r["bucket"]] * math.log(41 / (df[r["bucket"]] + 1)), abs_tol=1e-12)
