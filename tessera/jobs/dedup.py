@@ -14,13 +14,19 @@ any band become candidates, which are then verified exactly.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.plans.corpus import code_corpus
+from tessera.session import ship_by_value
 from tessera.sources import tables
 
+ship_by_value(__name__)
+
 
 def _term_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     corpus = code_corpus(spark, folder)
@@ -77,17 +83,42 @@ def approx_near_duplicates(spark: SparkSession, folder: str, bands: int = 20, ro
     return _verify(cands, pairs, sizes, report_percent)
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def compact_json(value) -> str:
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{compact_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def object_pairs(texts: pd.Series) -> pd.Series:
+    """For each text the keys and compact values of its JSON object; none if it is no object."""
+
+    def refuse(name: str):
+        raise ValueError(name)  # NaN and the infinities are no JSON
+
+    def pairs(text):
+        try:
+            found = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=refuse) if text else None
+        except (ValueError, RecursionError):
+            found = None
+        return [{"key": k, "value": compact_json(v)} for k, v in found.items()] if isinstance(found, dict) else []
+
+    return texts.map(pairs)
+
+
 def event_props_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per top-level key of each event's JSON object props: (event_id, key, compact JSON value).
 
-    props is parsed to a variant (invalid JSON gives null and no rows);
-    only objects are expanded, with ``variant_explode`` as a lateral table
-    function, and each value is written back as compact JSON.
+    Numbers stay as they were written.  Of a key that comes twice in one object
+    the last value counts.
     """
     ev = tables.read_table(spark, folder, "events", ["event_id", "props"])
-    parsed = ev.select("event_id", F.try_parse_json("props").alias("v"))
-    objects = parsed.filter(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
-    view = "event_props_objects"
-    objects.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT o.event_id, e.key, to_json(e.value) AS value "
-                     f"FROM {view} o, LATERAL variant_explode(o.v) AS e")
+    pairs = F.pandas_udf(object_pairs, "array<struct<key: string, value: string>>")
+    return ev.select("event_id", F.inline(pairs("props")))

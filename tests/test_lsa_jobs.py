@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from oracle import duck
-from tessera.jobs import lsa, terms
+from tessera.jobs import lsa, streams, terms
+from tessera.jobs.sql_blocks import CLEAN_CTE, TERMS_CTE, with_ctes
 
 TOL = 1e-6
 
@@ -97,3 +98,111 @@ def test_number_of_concepts(spark, sf001, dense):
         order = np.lexsort((np.broadcast_to(docs[keep], cos.shape), -cos), axis=1)[:, :10]
         assert abs(row["kept"] - (s[:k] ** 2).sum() / whole) < 1e-6
         assert abs(row["same_repo"] - (repos[keep][order] == repos[keep][:, None]).mean()) < 0.01
+
+
+def ranked(table, query, answer):
+    got = {}
+    for r in table.collect():
+        got.setdefault(r[query], []).append((r["rank"], r[answer], r["score"]))
+    return {q: sorted(rows) for q, rows in got.items()}
+
+
+def assert_best(rows, names, scores, n):
+    """The rows are the n highest scores, each with its own name; equal scores may swap."""
+    best = np.sort(scores)[::-1][:n]
+    place = {name: i for i, name in enumerate(names.tolist())}
+    assert [r[0] for r in rows] == list(range(1, len(best) + 1)) and len({r[1] for r in rows}) == len(rows)
+    assert np.abs(np.array([r[2] for r in rows]) - best).max() <= TOL * max(1, np.abs(best).max())
+    assert np.abs(np.array([scores[place[r[1]]] for r in rows]) - best).max() <= TOL * max(1, np.abs(best).max())
+
+
+@pytest.fixture(scope="module")
+def unit_docs(dense):
+    docs, _, u, s, _ = dense
+    lengths = np.linalg.norm(u * s, axis=1)
+    return docs[lengths > 0], (u * s)[lengths > 0] / lengths[lengths > 0, None]
+
+
+def test_unit_rows_of_files(spark, sf001, unit_docs):
+    docs, x = unit_docs
+    got = {r["file_id"]: r["vec"] for r in lsa.doc_factor_rows(spark, sf001).collect()}
+    assert sorted(got) == docs.tolist()
+    rows = np.array([got[d] for d in docs.tolist()])
+    assert np.abs(rows @ rows.T - x @ x.T).max() < 1e-5
+
+
+def test_terms_near_terms_and_files_near_terms(spark, sf001, dense, unit_docs):
+    _, vocab, _, s, v = dense
+    vs = v * s / np.linalg.norm(v * s, axis=1)[:, None]
+    docs, x = unit_docs
+    near, files = ranked(lsa.term_term_topk(spark, sf001), "term", "other_term"), ranked(lsa.term_doc_topk(spark, sf001), "term", "file_id")
+    assert sorted(near) == sorted(files) == vocab.tolist()
+    for i, term in enumerate(vocab.tolist()):
+        assert_best(near[term], vocab, vs @ vs[i], 20)
+        assert_best(files[term], docs, x @ v[i], 10)
+
+
+def arriving_cells(folder):
+    """(doc_id, term, weight) of the arriving documents' known terms."""
+    files = "files AS (SELECT doc_id AS file_id, coalesce(text, '') AS text FROM arrivals QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY arrived_at) = 1)"
+    con = duck(folder)
+    idf = {r[1]: r[3] for r in con.execute(terms.VOCABULARY_SQL).fetchall()}
+    tf = con.execute(with_ctes(files, CLEAN_CTE, TERMS_CTE, body="SELECT file_id, term, tf, sum(tf) OVER (PARTITION BY file_id) FROM tf")).fetchall()
+    return idf, [(d, t, n * idf[t] / float(total)) for d, t, n, total in tf if t in idf], [d for (d,) in con.execute("SELECT DISTINCT doc_id FROM arrivals").fetchall()]
+
+
+def test_files_near_new_documents(spark, sf001, dense, unit_docs):
+    _, vocab, _, _, v = dense
+    docs, x = unit_docs
+    _, cells, arrived = arriving_cells(sf001)
+    place, q = {t: i for i, t in enumerate(vocab.tolist())}, {d: np.zeros(v.shape[1]) for d in arrived}
+    for d, t, w in cells:
+        q[d] = q[d] + w * v[place[t]]
+    for got in (ranked(lsa.new_doc_topk(spark, sf001), "doc_id", "file_id"), ranked(streams.arrival_fold_in_stream(spark, sf001), "doc_id", "file_id")):
+        assert sorted(got) == sorted(arrived)
+        for d, rows in got.items():
+            assert_best(rows, docs, x @ q[d], 10)
+
+
+def test_term_sets_and_their_unknown_terms(spark, sf001, dense, unit_docs, tmp_path, monkeypatch):
+    _, vocab, _, _, v = dense
+    docs, x = unit_docs
+    idf = arriving_cells(sf001)[0]
+    a, b = vocab[3], vocab[50]
+    asked = [(1, f"{a},{b},{a}"), (2, f"{a},nowhere"), (3, None), (4, ""), (5, b)]
+    spark.createDataFrame(asked, "query_id long, terms string").write.parquet(f"{tmp_path}/term_queries.parquet")
+    built = lsa.model(spark, sf001)
+    monkeypatch.setattr(lsa, "model", lambda *_: built)
+    got = ranked(lsa.terms_doc_topk(spark, str(tmp_path)), "query_id", "file_id")
+    assert sorted(got) == [1, 5]
+    assert_best(got[1], docs, x @ (idf[a] * v[3] + idf[b] * v[50]), 10)
+    assert_best(got[5], docs, x @ (idf[b] * v[50]), 10)
+    unknown = {r["query_id"]: r["unknown_terms"] for r in lsa.unknown_query_terms(spark, str(tmp_path)).collect()}
+    assert unknown == {2: ["nowhere"], 3: [], 4: []}
+
+
+def test_concept_files_and_report(spark, sf001, dense):
+    docs, _, u, s, _ = dense
+    files, words = {}, {}
+    for r in lsa.concept_docs(spark, sf001).collect():
+        files.setdefault(r["concept"], []).append((r["rank"], r["file_id"], r["weight"]))
+    for r in lsa.concept_terms(spark, sf001).collect():
+        words.setdefault(r["concept"], []).append((r["rank"], r["term"]))
+    apart = [c for c in range(len(s)) if all(abs(s[c] - s[o]) > 1e-4 * s[c] for o in (c - 1, c + 1) if 0 <= o < len(s))]
+    assert apart
+    for c in apart:
+        assert np.abs(np.array([w for *_, w in sorted(files[c + 1])]) - np.sort(u[:, c])[::-1][:10]).max() < 1e-4
+    report = {r["concept"]: (r["terms"], r["files"]) for r in lsa.concept_report(spark, sf001).collect()}
+    assert report == {c: (", ".join(t for _, t in sorted(words[c])), ", ".join(str(d) for _, d, _ in sorted(files[c]))) for c in files}
+
+
+def test_approximate_neighbours_find_most_of_the_exact_ones(spark, sf001, unit_docs):
+    docs, x = unit_docs
+    place = {d: i for i, d in enumerate(docs.tolist())}
+    cosine, found = x @ x.T, 0
+    got = ranked(lsa.approx_doc_doc_topk(spark, sf001), "file_id", "other_id")
+    for d, rows in got.items():
+        real = cosine[place[d]]
+        assert all(abs(real[place[o]] - score) < 1e-5 for _, o, score in rows)
+        found += sum(score >= np.sort(real)[-10] - 1e-5 for *_, score in rows)
+    assert len(got) == len(docs) and found >= 0.9 * 10 * len(docs)
