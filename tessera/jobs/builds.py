@@ -23,7 +23,7 @@ from tessera.plans import lsa as LSA
 from tessera.plans.corpus import CodeCorpus, code_corpus
 from tessera.plans.docfreq import DocFreqTable, run_daily
 from tessera.plans.upsert import CurrentFilesTable, current_versions
-from tessera.session import scratch_path
+from tessera.session import materialize, scratch_path
 from tessera.sources import archives, tables
 from tessera.streaming.files import append_new, stream_table
 
@@ -61,19 +61,21 @@ def repo_lsa_build(spark: SparkSession, folder: str, out: str | None = None, k:
     return model.singular_values
 
 
-def _text_corpus(spark: SparkSession, folder: str, n_terms: int = 50000):
+def _text_corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     files = tables.source_files(spark, folder, ["file_id", "text"])
     clean = T.keep_only(T.strip_comments_plain(T.text_or_empty("text"), ""), "a-zA-Z#" + T.WS_CLASS)
     terms = LM.content_terms(files, "file_id", clean, tables.lemmas(spark, folder), tables.stop_words(spark, folder))
-    tf = TM.term_freq(terms)
-    totals = tf.groupBy("file_id").agg(F.sum("tf").alias("n_terms")).filter(F.col("n_terms") > 1)
-    tf = tf.join(totals.select("file_id"), "file_id", "left_semi")
-    n_docs = totals.count()
-    df = TM.doc_freq(tf)
-    top = TM.df_top_n(df, n_terms).select("term", "df")
-    vocab = W.vocabulary(TM.with_idf(top, n_docs))
-    cells = W.tfidf_norm(tf, totals, vocab)
-    return vocab, cells
+    return lemma_cells(TM.term_freq(terms), "file_id")
+
+
+def lemma_cells(tf: DataFrame, doc: str, n_terms: int = 50_000) -> tuple[DataFrame, DataFrame]:
+    """Vocabulary of the ``n_terms`` most widespread terms, and TF-IDF cells of the documents with more than one term."""
+    tf = materialize(tf, "term-frequencies")
+    totals = materialize(tf.groupBy(doc).agg(F.sum("tf").alias("n_terms")).filter("n_terms > 1"), "document-lengths")
+    tf = tf.join(totals.select(doc), doc, "left_semi")
+    top = TM.df_top_n(TM.doc_freq(tf), n_terms).select("term", "df")
+    vocab = W.vocabulary(TM.with_idf(top, totals.count()))
+    return vocab, W.tfidf_norm(tf, totals, vocab, doc)
 
 
 def text_lsa_build(spark: SparkSession, folder: str, out: str | None = None, k: int = LSA.DEFAULT_K) -> DataFrame:

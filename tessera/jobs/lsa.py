@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.functions.times import utc_month
 from tessera.operators import neighbours as NB
 from tessera.operators import similarity as SIM
 from tessera.plans import lsa as LSA
@@ -83,6 +84,17 @@ def concept_count_choice(spark: SparkSession, folder: str, counts: tuple[int, ..
     return kept.join(pairs.groupBy(F.col("length").alias("k")).agg(F.avg("share").alias("same_repo")), "k", "left")
 
 
+def monthly_concept_trend(spark: SparkSession, folder: str, concepts: int = 10) -> DataFrame:
+    """For each month of commits (UTC), the share of its files' TF-IDF mass that lies in each leading concept."""
+    m = model(spark, folder)
+    months = tables.source_files(spark, folder, ["file_id", "committed_at"]).select("file_id", utc_month("committed_at").alias("month"))
+    mass = code_corpus(spark, folder).counted_once().cells.filter("weight != 0").groupBy("file_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("mass"))
+    whole = months.join(mass, "file_id").groupBy("month").agg(F.count("*").alias("docs"), F.sum("mass").alias("mass"))
+    entries = LSA.scaled_doc_vectors(m).select("file_id", F.posexplode(F.slice("vec", 1, concepts)).alias("c", "x"))
+    held = entries.join(months, "file_id").groupBy("month", (F.col("c") + 1).alias("concept")).agg(F.sum(F.col("x") * F.col("x")).alias("held"))
+    return held.join(whole, "month").select("month", "concept", "docs", (F.col("held") / F.col("mass")).alias("share"))
+
+
 def doc_doc_topk(spark: SparkSession, folder: str, n: int = N_TOP) -> DataFrame:
     """For every file, the n files of highest cosine in concept space (itself included)."""
     docs = doc_factor_rows(spark, folder)

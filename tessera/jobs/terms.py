@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.jobs.sql_blocks import CLEAN_CTE, FILES_CTE, code_terms_sql, with_ctes
+from tessera.functions.times import utc_month
 from tessera.operators import terms as TM
 from tessera.operators import weights as W
 from tessera.operators.ordering import dense_positions
@@ -256,7 +257,7 @@ FROM tf JOIN files f USING (file_id) GROUP BY f.repo_id, tf.term""")
 def monthly_term_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency of each term per calendar month (UTC) of commit."""
     corpus = _corpus_with(spark, folder, ["committed_at"])
-    months = corpus.docs.select("file_id", F.trunc(F.to_date("committed_at"), "month").alias("month"))
+    months = corpus.docs.select("file_id", utc_month("committed_at").alias("month"))
     return (corpus.tf.join(months, "file_id").groupBy("month", "term")
             .agg(F.count(F.lit(1)).alias("df")))
 

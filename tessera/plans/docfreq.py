@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import utc_date
 from tessera.operators import terms as TM
 from tessera.plans.commits import CommitLog
 from tessera.plans.upsert import STATE_COLUMNS, current_versions
@@ -82,7 +83,7 @@ def run_daily(table: DocFreqTable, deliveries: DataFrame, period: str = "year")
     delivery day of that period, which yields the same table as merging the
     days one at a time.
     """
-    day = F.to_date("ingested_at")
+    day = utc_date("ingested_at")
     dated = deliveries.withColumn("_day", day)
     done = table.last_day()
     if done is not None:

@@ -206,3 +206,25 @@ def test_approximate_neighbours_find_most_of_the_exact_ones(spark, sf001, unit_d
         assert all(abs(real[place[o]] - score) < 1e-5 for _, o, score in rows)
         found += sum(score >= np.sort(real)[-10] - 1e-5 for *_, score in rows)
     assert len(got) == len(docs) and found >= 0.9 * 10 * len(docs)
+
+
+def test_concepts_by_month(spark, sf001, dense):
+    docs, _, u, s, _ = dense
+    con = duck(sf001)
+    month = dict(con.execute("SELECT DISTINCT file_id, CAST(date_trunc('month', committed_at) AS DATE) FROM source_files").fetchall())
+    mass = dict(con.execute(f"SELECT file_id, sum(weight * weight) FROM ({terms.TFIDF_NORM_SQL}) GROUP BY file_id").fetchall())
+    months = np.array([month[d] for d in docs.tolist()])
+    apart = {c + 1 for c in range(10) if all(abs(s[c] - s[o]) > 1e-3 * s[c] for o in (c - 1, c + 1) if 0 <= o < len(s))}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # months are those of UTC
+    try:
+        rows = lsa.monthly_concept_trend(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(rows) == 10 * len(set(months.tolist()))
+    for r in rows:
+        here = months == r["month"]
+        assert r["docs"] == here.sum()
+        if r["concept"] in apart:
+            want = ((u * s)[here, r["concept"] - 1] ** 2).sum() / sum(mass[d] for d in docs[here].tolist())
+            assert abs(r["share"] - want) < 1e-4 * want + 1e-6
