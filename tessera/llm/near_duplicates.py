@@ -270,10 +270,11 @@ def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), key: str =
     groups = near_duplicate_groups(docs.select(row.alias("staying"), F.col(text).alias("text")), how, "staying", "text")
     stays = groups.filter(F.col("staying").eqNullSafe(F.col("component_id"))).groupBy("staying").agg(
         F.count("*").alias("staying_rows"), F.max("n_shingles").alias("staying_size"))
-    rows = docs.join(stays, F.col(key).eqNullSafe(F.col("staying.key")) & (text_hash == F.col("staying.text_hash")))
+    # The row travels as one value, so its columns may have any names.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), row.alias("own"))
+    rows = packed.join(stays, F.col("own.key").eqNullSafe(F.col("staying.key")) & (F.col("own.text_hash") == F.col("staying.text_hash")))
     repeated = (F.col("staying_rows") > 1) & (F.col("staying_size") > 0)
-    single = rows.filter(~repeated).select(docs.columns)
-    return single.unionByName(rows.filter(repeated).dropDuplicates(["staying"]).select(docs.columns))
+    return rows.filter(~repeated).union(rows.filter(repeated).dropDuplicates(["staying"])).select("packed.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
