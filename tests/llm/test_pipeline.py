@@ -16,6 +16,7 @@ EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 def stages(spark, sf0001):
     """Input and output of every stage over the smallest tables, with an empty and a null text and a further column."""
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    # The address is made up for the test.
     odd = spark.createDataFrame([(10_001, None), (10_002, ""), (None, "mail a@b.example now")], "doc_id long, text string")
     docs = docs.unionByName(odd, allowMissingColumns=True).withColumn("staying", F.lit(1))
     found = {}
