@@ -82,7 +82,9 @@ def scan(shard: DataFrame, since, step: int, shards: int, longest: int) -> DataF
                     place, keys = piece.phrases(size, part)
                     start = np.maximum(part[place], part[place + 1]) if size > 1 else np.zeros(len(place), np.uint8)
                     part = np.zeros(len(piece.stretch) + 1, np.uint8)
-                    part[place] = since.value[keys & np.uint64(SLOTS - 1)]
+                    # A slot may have been marked for another phrase before this one's own count began.
+                    marked = since.value[keys & np.uint64(len(since.value) - 1)]
+                    part[place] = np.where(marked > 0, np.maximum(marked, start), 0)
                     due = (start <= step) & (step < start.astype(int) + shards)
                     found, one, n = np.unique(keys[due], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
@@ -107,7 +109,7 @@ def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
                 for size in range(1, longest + 1):
                     place, keys = piece.phrases(size, part)
                     part = np.zeros(len(piece.stretch) + 1, np.uint8)
-                    part[place] = marked.value[keys & np.uint64(SLOTS - 1)]
+                    part[place] = marked.value[keys & np.uint64(len(marked.value) - 1)]
                     often = part[place] > 0
                     _, one, n = np.unique(keys[often], return_index=True, return_counts=True)
                     i = place[often][one]
@@ -119,9 +121,9 @@ def spell(docs: DataFrame, marked, longest: int) -> DataFrame:
     return docs.select("grp", "text").mapInArrow(run, "grp string, phrase string, size int, n long").groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
-def slots_of(phrases: DataFrame) -> np.ndarray:
+def slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
     """Slots of the given phrases; at most one bit per slot reaches the driver."""
-    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1))
+    slot = F.col("key").bitwiseAND(F.lit(slots - 1))
     words = (phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
     bits = np.unpackbits(words["bits"].to_numpy(np.int64).view(np.uint8), bitorder="little").reshape(-1, 64)
@@ -129,7 +131,7 @@ def slots_of(phrases: DataFrame) -> np.ndarray:
     return words["word"].to_numpy(np.int64)[word] * 64 + bit
 
 
-def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longest: int, shards: int = SHARDS) -> DataFrame:
+def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longest: int, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """(grp, phrase, size, n) of all phrases with ``least`` occurrences or more in their group, and each group's words as size 0.
 
     The scans count hashes.  What they find frequent is spelled out at last and
@@ -137,7 +139,7 @@ def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longes
     """
     context = docs.sparkSession.sparkContext
     dealt = scratch.write(docs.withColumn("shard", F.monotonically_increasing_id() % shards), "phrase-shards", by=["shard"])
-    since, marked, counts = np.zeros(SLOTS, np.uint8), np.zeros(SLOTS, np.uint8), None
+    since, marked, counts = np.zeros(slots, np.uint8), np.zeros(slots, np.uint8), None
     step, last = 0, shards - 1
     while step <= last:
         shared = context.broadcast(since)
@@ -146,8 +148,8 @@ def frequent_phrases(docs: DataFrame, scratch: ScratchTables, least: int, longes
         counts = scratch.replace(going_on.groupBy("key", "cycle").agg(F.sum("n").alias("n")), "phrase-counts")
         shared.destroy()
         often = counts.filter(F.col("n") >= least)
-        marked[slots_of(often)] = 1
-        found = slots_of(often.filter(F.col("cycle") % 16 < longest))
+        marked[slots_of(often, slots)] = 1
+        found = slots_of(often.filter(F.col("cycle") % 16 < longest), slots)
         new = found[since[found] == 0]
         since[new] = step + 1
         if len(new):
@@ -162,7 +164,7 @@ def exact(value: str | Column) -> Column:
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2_000, covered_percent: int = 80,
-                 text: str = "text", group: str = "lang", shards: int = SHARDS) -> DataFrame:
+                 text: str = "text", group: str = "lang", shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """The ``top`` phrases of each group: group, rank, phrase, a, l, r, n, score.
 
     ``a`` counts the phrase, ``l`` and ``r`` its two parts at the cut that
@@ -174,7 +176,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     """
     with ScratchTables(docs.sparkSession) as scratch:
         rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("grp"), F.col(text).alias("text"))
-        found = frequent_phrases(rows, scratch, least, longest, shards)
+        found = frequent_phrases(rows, scratch, least, longest, shards, slots)
         words = found.filter("size = 0").select("grp", F.col("n").alias("words"))
         phrases = found.filter("size > 1").select("grp", "phrase", "size", F.col("n").alias("a"))
 

@@ -50,5 +50,12 @@ def test_collocations_equal_plain_python(spark, shards, top):
     assert sorted(map(tuple, got)) == plain_collocations(rows, 12, 4, top, 80)
 
 
+def test_phrases_that_share_a_slot_are_counted_in_every_shard(spark):
+    rows = made_up_rows(8)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = collocations(docs, least=12, shards=3, slots=512).collect()
+    assert sorted(map(tuple, got)) == plain_collocations(rows, 12, 4, 2_000, 80)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
