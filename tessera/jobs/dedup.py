@@ -4,8 +4,10 @@
 filtering: terms are ordered globally from rarest to most common, and two
 sets with Jaccard >= t must share a term among the first
 |s| - ceil(t |s|) + 1 terms of each.  Candidate pairs therefore meet only
-through rare prefix terms (plus a size filter), and every candidate is
-verified exactly on its full term sets.
+through rare prefix terms.  Each file brings its set's size and a parity sketch
+along: every term flips one bit, so two sketches differ in no more bits than
+their sets do in terms.  That drops nearly all dissimilar pairs where they meet;
+the others are verified exactly on their full term sets.
 
 ``approx_near_duplicates`` uses MinHash with banding: each file gets
 ``bands x rows`` minimum hashes of its terms; files sharing all hashes of
@@ -22,18 +24,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.plans.corpus import code_corpus
-from tessera.session import ship_by_value
+from tessera.session import materialize, ship_by_value
 from tessera.sources import tables
 
 ship_by_value(__name__)
 
+SKETCH_WORDS = 8  # 64-bit words
+
 
 def _term_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    corpus = code_corpus(spark, folder)
+    corpus = code_corpus(spark, folder).counted_once()
     pairs = corpus.tf.select("file_id", "term")
     return pairs, corpus.df
 
 
+def _sketches(pairs: DataFrame) -> DataFrame:
+    """(file_id, n, sketch): size of each file's term set and its parity sketch of SKETCH_WORDS words."""
+    h = F.xxhash64("term")
+    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
+    words = [F.bit_xor(F.when(F.expr(f"shiftrightunsigned(h, 6) % {SKETCH_WORDS} = {w}"), bit).otherwise(F.lit(0))).alias(f"w{w}") for w in range(SKETCH_WORDS)]
+    return (pairs.select("file_id", h.alias("h")).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), *words)
+            .select("file_id", "n", F.struct(*[f"w{w}" for w in range(SKETCH_WORDS)]).alias("sketch")))
+
+
+def _meet(rows: DataFrame, on: list[str], percent: int) -> DataFrame:
+    """(file_a, file_b): pairs of the rows (file_id, n, sketch) equal in ``on`` that may be similar enough."""
+    a = rows.select(F.col("file_id").alias("file_a"), *on, F.col("n").alias("na"), F.col("sketch").alias("sa"))
+    b = rows.select(F.col("file_id").alias("file_b"), *on, F.col("n").alias("nb"), F.col("sketch").alias("sb"))
+    differ = sum((F.bit_count(F.col(f"sa.w{w}").bitwiseXOR(F.col(f"sb.w{w}"))) for w in range(SKETCH_WORDS)), F.lit(0))
+    return (a.join(b, on).filter(F.col("file_a") < F.col("file_b"))
+            .filter((F.col("na") * percent <= F.col("nb") * 100) & (F.col("nb") * percent <= F.col("na") * 100))
+            .filter((100 + percent) * differ <= (100 - percent) * (F.col("na") + F.col("nb")))
+            .select("file_a", "file_b").distinct())
+
+
 def _verify(cands: DataFrame, pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     inter = (cands.join(pairs.withColumnRenamed("file_id", "file_a"), "file_a")
              .join(pairs.withColumnRenamed("file_id", "file_b"), ["file_b", "term"])
@@ -47,19 +71,14 @@ def _verify(cands: DataFrame, pairs: DataFrame, sizes: DataFrame, percent: int)
 def near_duplicate_files(spark: SparkSession, folder: str, percent: int = 90) -> DataFrame:
     """All pairs of files (a < b) whose term sets have a Jaccard similarity of ``percent`` / 100 or more."""
     pairs, df = _term_sets(spark, folder)
-    sizes = pairs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    ordered = pairs.join(df, "term").join(sizes, "file_id")
+    sizes = materialize(_sketches(pairs), "term-set-sketches")
+    ordered = pairs.join(df, "term").join(sizes.select("file_id", "n"), "file_id")
     w = Window.partitionBy("file_id").orderBy("df", "term")
     # Prefix length |s| - ceil(t |s|) + 1, in whole numbers throughout.
     need = F.expr(f"(n * {percent} + 99) div 100")
     prefix = (ordered.withColumn("pos", F.row_number().over(w))
-              .filter(F.col("pos") <= F.col("n") - need + 1).select("file_id", "term", "n"))
-    a = prefix.select(F.col("file_id").alias("file_a"), "term", F.col("n").alias("na"))
-    b = prefix.select(F.col("file_id").alias("file_b"), "term", F.col("n").alias("nb"))
-    cands = (a.join(b, "term").filter(F.col("file_a") < F.col("file_b"))
-             .filter((F.col("na") * percent <= F.col("nb") * 100) & (F.col("nb") * percent <= F.col("na") * 100))
-             .select("file_a", "file_b").distinct())
-    return _verify(cands, pairs, sizes, percent)
+              .filter(F.col("pos") <= F.col("n") - need + 1).select("file_id", "term"))
+    return _verify(_meet(prefix.join(sizes, "file_id"), ["term"], percent), pairs, sizes, percent)
 
 
 def approx_near_duplicates(spark: SparkSession, folder: str, bands: int = 20, rows: int = 3,
