@@ -89,17 +89,11 @@ def approx_near_duplicates(spark: SparkSession, folder: str, bands: int = 20, ro
     probability (1 - 0.9^3)^20 < 1e-11.
     """
     pairs, _ = _term_sets(spark, folder)
-    sizes = pairs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    k = bands * rows
-    hashed = pairs.select("file_id", F.posexplode(F.array(*[F.xxhash64(F.col("term"), F.lit(i)) for i in range(k)]))
-                          .alias("i", "h"))
-    mins = hashed.groupBy("file_id", "i").agg(F.min("h").alias("h"))
-    sig = mins.groupBy("file_id", (F.col("i") / rows).cast("int").alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "h")))).alias("key"))
-    a = sig.select(F.col("file_id").alias("file_a"), "band", "key")
-    b = sig.select(F.col("file_id").alias("file_b"), "band", "key")
-    cands = a.join(b, ["band", "key"]).filter(F.col("file_a") < F.col("file_b")).select("file_a", "file_b").distinct()
-    return _verify(cands, pairs, sizes, report_percent)
+    sizes = materialize(_sketches(pairs), "term-set-sketches")
+    mins = pairs.groupBy("file_id").agg(*[F.min(F.xxhash64(F.col("term"), F.lit(i))).alias(f"h{i}") for i in range(bands * rows)])
+    keys = F.array(*[F.xxhash64(*[f"h{i}" for i in range(band * rows, (band + 1) * rows)]) for band in range(bands)])
+    sig = mins.select("file_id", F.posexplode(keys).alias("band", "key"))
+    return _verify(_meet(sig.join(sizes, "file_id"), ["band", "key"], report_percent), pairs, sizes, report_percent)
 
 
 class Number(str):
