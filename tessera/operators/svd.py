@@ -81,34 +81,39 @@ def start_block(index: DataFrame, m: int, seed: int) -> DataFrame:
     return index.groupBy("block").agg(F.count("*").alias("n")).mapInArrow(run, "block int, x binary")
 
 
+def piece_product(at: np.ndarray, of: np.ndarray, w: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the sums at[i] += w[i] rows[of[i]]; a piece has cells in few rows of its block, and only those come back."""
+    order = np.argsort(at, kind="stable")
+    of, w = of[order], w[order]
+    places, at = np.unique(at[order], return_inverse=True)
+    total = np.zeros((len(places), rows.shape[1]))
+    for i in range(0, len(at), CELLS_AT_ONCE):
+        a = at[i:i + CELLS_AT_ONCE]
+        heads = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+        total[a[heads]] += np.add.reduceat(rows[of[i:i + CELLS_AT_ONCE]] * w[i:i + CELLS_AT_ONCE, None], heads)
+    return places.astype(np.int32), total
+
+
 def multiply(pieces: DataFrame, x: DataFrame, mix: np.ndarray, given: str, wanted: str) -> DataFrame:
     """(block, x) of A times ``x`` times the small matrix ``mix``; ``given`` and ``wanted`` are the sides r and c, or c and r."""
     m = mix.shape[0]
 
     def partial(batches):
         for batch in batches:
-            sums = []
-            for cells, size, rows in zip(batch.column("cells"), batch.column("size").to_pylist(), dense(batch.column("x"), m)):
-                cells = cells.values
-                at, of, w = (cells.field(f).to_numpy(zero_copy_only=False) for f in (wanted, given, "w"))
-                order = np.argsort(at, kind="stable")
-                at, of, w = at[order], of[order], w[order]
-                total = np.zeros((size, m))
-                for i in range(0, len(at), CELLS_AT_ONCE):
-                    a = at[i:i + CELLS_AT_ONCE]
-                    heads = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
-                    total[a[heads]] += np.add.reduceat(rows[of[i:i + CELLS_AT_ONCE]] * w[i:i + CELLS_AT_ONCE, None], heads)
-                sums.append(total.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("to"), pa.array(sums, pa.binary())], ["block", "x"])
+            for i, (cells, rows) in enumerate(zip(batch.column("cells"), dense(batch.column("x"), m))):
+                places, total = piece_product(*(cells.values.field(f).to_numpy(zero_copy_only=False) for f in (wanted, given, "w")), rows)
+                yield pa.RecordBatch.from_arrays([batch.column("to").slice(i, 1), batch.column("size").slice(i, 1), pa.array([places.tobytes()], pa.binary()),
+                                                  pa.array([total.tobytes()], pa.binary())], ["block", "size", "places", "x"])
 
     def add_up(batches):
         block, total = None, None
         for batch in batches:
-            for b, rows in zip(batch.column("block").to_pylist(), dense(batch.column("x"), m)):
-                if b != block and total is not None:
-                    yield finished(block, total)
-                    total = None
-                block, total = b, rows.copy() if total is None else total + rows
+            for b, size, places, rows in zip(batch.column("block").to_pylist(), batch.column("size").to_pylist(), batch.column("places"), dense(batch.column("x"), m)):
+                if b != block:
+                    if total is not None:
+                        yield finished(block, total)
+                    block, total = b, np.zeros((size, m))
+                total[np.frombuffer(places.as_buffer(), np.int32)] += rows
         if total is not None:
             yield finished(block, total)
 
@@ -116,7 +121,7 @@ def multiply(pieces: DataFrame, x: DataFrame, mix: np.ndarray, given: str, wante
         return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(total @ mix).tobytes()], pa.binary())], ["block", "x"])
 
     joined = pieces.join(x.withColumnRenamed("block", f"block_{given}"), f"block_{given}")
-    parts = joined.select(F.col(f"block_{wanted}").alias("to"), F.col(f"size_{wanted}").alias("size"), "cells", "x").mapInArrow(partial, "block int, x binary")
+    parts = joined.select(F.col(f"block_{wanted}").alias("to"), F.col(f"size_{wanted}").alias("size"), "cells", "x").mapInArrow(partial, "block int, size long, places binary, x binary")
     return parts.repartition("block").sortWithinPartitions("block").mapInArrow(add_up, "block int, x binary")
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators import svd
 from tessera.operators.svd import truncated_svd
 
 
@@ -47,3 +48,10 @@ def test_zeros_and_values_that_do_not_settle(spark):
     assert len(none.sigma) == 0 and none.row_factors.count() == 0
     with pytest.raises(RuntimeError, match="still move"):
         truncated_svd(cells(spark, matrix(np.random.default_rng(3), 50, 40, np.linspace(1, 0.9, 40))), 5, oversample=6, max_passes=2)
+
+
+def test_a_piece_gives_back_only_the_rows_it_has_cells_in():
+    rows = np.arange(12.0).reshape(4, 3)
+    places, total = svd.piece_product(np.array([900, 7, 900]), np.array([0, 2, 3]), np.array([1.0, 2.0, -1.0]), rows)
+    assert places.tolist() == [7, 900]
+    assert total.tolist() == [(2 * rows[2]).tolist(), (rows[0] - rows[3]).tolist()]
