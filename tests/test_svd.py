@@ -42,6 +42,21 @@ def test_many_blocks_and_a_cut_rank(spark):
     compare(spark, a, 5, block_rows=16, oversample=40)
 
 
+def test_slowly_falling_values_settle_in_few_passes(spark):
+    compare(spark, matrix(np.random.default_rng(4), 80, 60, np.linspace(1, 0.4, 60)), 8, oversample=20, max_passes=22)
+
+
+def test_several_parts_and_keys_of_text(spark, monkeypatch):
+    monkeypatch.setattr(svd, "PART_KEYS", 20)
+    monkeypatch.setattr(svd, "KEYS_AT_ONCE", 4)
+    a = matrix(np.random.default_rng(5), 70, 30, np.linspace(2, 1, 6))
+    got = truncated_svd(cells(spark, a).selectExpr("concat('d', row) row", "col", "w"), 6, block_rows=10)
+    assert np.abs(got.sigma / np.linspace(2, 1, 6) - 1).max() < 1e-9
+    left = {r["row"]: np.array(r["vec"]) for r in got.row_factors.collect()}
+    right = np.array([r["vec"] for r in got.col_factors.orderBy("col").collect()])
+    assert all(np.abs(left[f"d{i * 10}"] * got.sigma @ right.T - a[i]).max() < 1e-9 for i in range(70))
+
+
 def test_zeros_and_values_that_do_not_settle(spark):
     zero = spark.createDataFrame([(1, 2, 0.0)], "row long, col long, w double")
     none = truncated_svd(zero, 3)
