@@ -54,6 +54,17 @@ def test_top_k_exact_with_ties(spark):
     assert got[(3, 1)] == 3 and got[(3, 2)] == 4
 
 
+def test_top_k_sends_a_large_table_in_few_blocks(spark):
+    assert SIM.block_count(5, None) == 1 and SIM.block_count(16_384, None) == 8
+    # Every block goes to every other one, so the data sent grows with rows times blocks.
+    assert SIM.block_count(600_000, None) <= 37
+    x = np.random.default_rng(6).standard_normal((1_500, 3))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vec array<double>")
+    got = SIM.top_k(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "cid"), 3, block_rows=700).collect()
+    best = np.argsort(-(x @ x.T), axis=1)[:, :3]
+    assert len(got) == 4_500 and all(best[r.qid, r.rank - 1] == r.cid for r in got)
+
+
 def test_kmeans_and_topk_match_brute_force(spark, sf001):
     rows = duck(sf001).execute("select vec_id, embedding from embeddings order by vec_id").fetchall()
     good = [(i, np.array(v, float)) for i, v in rows
