@@ -9,6 +9,7 @@ on the chunk alone and can be kept in a table.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 
@@ -16,6 +17,7 @@ from tessera.llm.textbuf import hash_spans, ranges, sums
 
 # Chunks that a worker keeps besides the shared table; beyond it the worker starts anew.
 CACHE_CHUNKS = 2_000_000
+LEARN_AT_ONCE = 16_384  # chunks; the tokenizer's own results take about a kilobyte each
 
 
 def load_tokenizer(path: str):
@@ -90,7 +92,8 @@ class BatchEncoder:
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
         texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for i in range(0, len(texts), LEARN_AT_ONCE)
+                 for x in self.tokenizer.encode_batch_fast(texts[i:i + LEARN_AT_ONCE], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum())) if self.keep_ids else None
         self.own.add(keys, lengths, ids)
@@ -127,3 +130,9 @@ class BatchEncoder:
         lengths = self.own.lengths[at].astype(np.int64)[back]
         ids = self.own.ids[ranges(self.own.first[at][back], lengths)]
         return ids, np.concatenate([[0], np.cumsum(lengths)])[rows]
+
+
+@cache
+def worker_encoder(path: str) -> BatchEncoder:
+    """The encoder with token ids of this Python worker, which later tasks find with all chunks it has met."""
+    return BatchEncoder(path, keep_ids=True)

@@ -17,7 +17,6 @@ all known words and that outcome add up to one.
 
 from __future__ import annotations
 
-import ctypes
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import fold_of, read_columns
-from tessera.llm.textbuf import LOWER, hash_spans, mix, text_pieces, word_spans
+from tessera.llm.textbuf import LOWER, hash_spans, mix, return_memory, text_pieces, word_spans
 from tessera.session import ScratchTables, materialize
 
 CONTEXTS = 4_096
@@ -70,14 +69,6 @@ def row_type(rows: int) -> type:
     return np.uint16 if rows <= 65_536 else np.uint32
 
 
-def return_memory() -> None:
-    """Give freed memory back to the system, which Arrow and the C library else keep for later tasks."""
-    pa.set_memory_pool(pa.system_memory_pool())
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)
-
-
 def bucket_bounds(words: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins in sorted word hashes."""
     edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)

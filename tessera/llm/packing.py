@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.encoding import BatchEncoder
+from tessera.llm.encoding import worker_encoder
 from tessera.llm.tables import read_columns, tokenizer_file
-from tessera.llm.textbuf import ranges, text_pieces
+from tessera.llm.textbuf import ranges, return_memory, text_pieces
 from tessera.session import ScratchTables, materialize
 
 SEQUENCE = 1024
@@ -49,7 +49,8 @@ def encoded(docs: DataFrame, tokenizer: str, sequence: int, end_id: int) -> Data
     """(doc, tokens, full, rest, terms, counts): checksums of the full sequences, the remaining ids, the whole text's different ids and how often each occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(tokenizer, keep_ids=True)
+        return_memory()
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
                 ids, rows = encoder.encode(data, offsets)
@@ -102,6 +103,12 @@ def bm25(corpus: Corpus, token: np.ndarray, tf: np.ndarray, length: np.ndarray)
     return np.log1p((corpus.docs - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / corpus.mean_tokens))
 
 
+def best_first(at: np.ndarray, weight: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """The places ``at`` by document and falling weight; equal ones keep their order.  No more than SHARD_DOCS documents."""
+    at = at[np.argsort(-weight[at], kind="stable")]
+    return at[np.argsort(doc[at].astype(np.uint16), kind="stable")]  # short numbers are sorted by radix
+
+
 def with_likeness(rows: DataFrame, corpus: Corpus) -> DataFrame:
     """The rows with a further column ``likeness``: each document's best terms among those that others hold too, rarest first.
 
@@ -110,12 +117,12 @@ def with_likeness(rows: DataFrame, corpus: Corpus) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(corpus)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        return_memory()
+        for batch in (whole.slice(first, SHARD_DOCS) for whole in batches for first in range(0, whole.num_rows, SHARD_DOCS)):
             (token, size), (tf, _) = unpacked(batch["terms"]), unpacked(batch["counts"])
             doc = np.repeat(np.arange(len(size)), size)
             weight = bm25(shared.value, token, tf, batch["tokens"].to_numpy()[doc])
-            held = np.flatnonzero(shared.value.df[token] > 1)
-            held = held[np.lexsort((token[held], -weight[held], doc[held]))]
+            held = best_first(np.flatnonzero(shared.value.df[token] > 1), weight, doc)
             first = np.searchsorted(doc[held], np.arange(len(size) + 1))
             best = held[np.arange(len(held)) - first[doc[held]] < QUERY_TERMS]
             best = best[np.lexsort((token[best], shared.value.df[token[best]], doc[best]))]
@@ -136,8 +143,7 @@ class Index:
         weight = bm25(corpus, token, tf, length[doc])
         token, count = np.unique(token, return_inverse=True, return_counts=True)[1:]
         # A term that no other document of the shard holds finds nothing.
-        by_weight = np.flatnonzero(count[token] > 1)
-        by_weight = by_weight[np.lexsort((-weight[by_weight], doc[by_weight]))]
+        by_weight = best_first(np.flatnonzero(count[token] > 1), weight, doc)
         rows = np.searchsorted(doc[by_weight], np.arange(len(size) + 1))
         self.terms = [token[by_weight[a:min(b, a + QUERY_TERMS)]] for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True)]
         by_token = np.argsort(token, kind="stable")
@@ -186,6 +192,7 @@ def windows(rows: DataFrame, corpus: Corpus, sequence: int) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(corpus)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         number = TaskContext.get().partitionId() << 36
         for whole in batches:
             for first in range(0, whole.num_rows, SHARD_DOCS):

@@ -7,6 +7,7 @@ words by start and end positions; words are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,14 @@ LOWER[65:91] += 32
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, which Arrow and the C library else keep for later tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive rows as (first row, end row, bytes, offsets); null counts as an empty text."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import html_text, language, pii, quality, token_counts
-from tessera.llm.encoding import BatchEncoder, load_tokenizer
+from tessera.llm.encoding import BatchEncoder, load_tokenizer, worker_encoder
 from tessera.llm.tables import tokenizer_file
 from tessera.llm.textbuf import text_pieces
 
@@ -39,6 +39,15 @@ def test_encoder_equals_the_tokenizer():
             assert ids[rows[k - first]:rows[k - first + 1]].tolist() == plain.encode(texts[k] or "", add_special_tokens=False).ids
 
 
+def test_a_worker_meets_each_chunk_once(monkeypatch):
+    met, learn = [], BatchEncoder._learn
+    monkeypatch.setattr(BatchEncoder, "_learn", lambda self, data, keys, *spans: met.append(len(keys)) or learn(self, data, keys, *spans))
+    for text in ["one two three", "three two one two", "one four"]:
+        (_, _, data, offsets), = text_pieces(pa.array(["x " + text]))
+        worker_encoder(tokenizer_file("byte_bpe_50k.json")).encode(data, offsets)
+    assert met == [4, 1]
+
+
 def test_token_counts(spark):
     docs = spark.createDataFrame([(1, "a b c " * 20), (1, "a b c " * 20), (2, None), (None, "é")], "doc_id long, text string")
     got = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), limit=50).collect()
