@@ -27,7 +27,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflate_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct lower-cased word of the corpus with its lemma (or itself)."""
-    words = LM.words(_files(spark, folder), "file_id", T.text_or_empty("text")).select("word").distinct()
+    words = LM.words(_files(spark, folder), "file_id", T.unicode_words(T.text_or_empty("text"))).select("word").distinct()
     mapped = LM.conflate(words, tables.lemmas(spark, folder), "word", "lemma")
     return mapped.select("word", "lemma", "mapped")
 
@@ -36,7 +36,7 @@ CONFLATE_TERMS_SQL = _WORDS_CTE + "SELECT DISTINCT word, term AS lemma, mapped F
 
 
 def lemma_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return LM.content_terms(_files(spark, folder), "file_id", T.text_or_empty("text"),
+    return LM.content_terms(_files(spark, folder), "file_id", T.unicode_words(T.text_or_empty("text")),
                             tables.lemmas(spark, folder), tables.stop_words(spark, folder))
 
 

@@ -56,7 +56,7 @@ LETTERS_ONLY_SQL = with_ctes(FILES_CTE, CLEAN_CTE, body="SELECT file_id, text FR
 def camel_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct token of the letters-only code with its camel-case parts."""
     files = tables.source_files(spark, folder, ["file_id", "text"])
-    toks = TM.tokens(files, "file_id", T.code_text("text")).select("token").distinct()
+    toks = TM.tokens(files, "file_id", T.code_words("text")).select("token").distinct()
     return toks.select("token", T.camel_split(F.col("token")).alias("parts"))
 
 

@@ -18,8 +18,8 @@ from tessera.sources import tables
 
 
 def smoothed_tokens(files: DataFrame, reserved: DataFrame) -> DataFrame:
-    clean = T.keep_only(T.strip_comments_plain(T.text_or_empty("text"), " "), "a-zA-Z\\n#")
-    toks = TM.tokens(files, "file_id", clean)
+    pieces = T.runs_of(T.strip_comments_plain(T.text_or_empty("text"), " "), "a-zA-Z#")
+    toks = TM.tokens(files, "file_id", pieces)
     return TM.drop_words(toks, "token", reserved).withColumnRenamed("token", "term")
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import Counter, defaultdict
 
 from pyspark.ml.feature import HashingTF
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators.hashing import hashed_counts, hashed_idf
+from tessera.sources import tables
 
 
 def applied(spark, function, values):
@@ -89,6 +91,20 @@ def test_other_characters_become_spaces(spark):
     assert applied(spark, T.letters_only, texts) == ["".join(c if c in "aZ\t\n\r\f\v " else " " for c in t) for t in texts]
 
 
+def test_runs_are_the_pieces_between_other_characters(spark):
+    texts = random_texts(6, "aZb#/*\"\\ \t\n\r\x0b\x0c\x1c0_éß漢😀")
+    assert applied(spark, T.code_words, texts) == applied(spark, lambda c: T.split_ws(T.code_text(c)), texts)
+    assert applied(spark, lambda c: T.runs_of(c, "a-zA-Z#"), texts) == applied(spark, lambda c: T.split_ws(T.keep_only(c, "a-zA-Z\\n#")), texts)
+
+
+def test_texts_are_dealt_by_their_number(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_A_PARTITION", 50)
+    folder = f"{scratch_dir}/dealt-{uuid.uuid4().hex}"
+    spark.range(1_000).selectExpr("id % 900 AS file_id", "concat('word', id % 900) AS text").write.parquet(f"{folder}/source_files.parquet")
+    files = tables.source_files(spark, folder, ["file_id", "text"])
+    assert (files.rdd.getNumPartitions(), files.count(), files.select("text").distinct().count()) == (20, 900, 900)
+
+
 def test_hashed_counts_and_weights(spark):
     rng = random.Random(5)
     files = {i: Counter(rng.choices(["a", "bc", "déf", "ghij", "klmno", "p"], k=rng.randint(1, 9))) for i in range(40)}
