@@ -289,7 +289,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str, share: float = 0.001
     and shuffles one row per term and task, which is cheaper than a sketch
     of the required accuracy.
     """
-    tf = code_corpus(spark, folder).tf
+    tf = code_corpus(spark, folder).counted_once().tf
     counts = tf.groupBy("term").agg(F.sum("tf").alias("n_est"))
     total = tf.agg(F.sum("tf")).first()[0] or 0
     return (counts.filter(F.col("n_est") >= F.lit(share * total))
