@@ -321,7 +321,7 @@ def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed term counts of every file (MurmurHash3 buckets, 2^18 of them)."""
     from tessera.operators.hashing import hashed_counts
-    return hashed_counts(code_corpus(spark, folder).tf)
+    return hashed_counts(code_corpus(spark, folder).counted_once().tf)
 
 
 def idf_model(spark: SparkSession, folder: str) -> DataFrame:
