@@ -17,6 +17,7 @@ from tessera.operators import terms as TM
 from tessera.operators import weights as W
 from tessera.operators.ordering import dense_positions
 from tessera.plans.corpus import code_corpus
+from tessera.session import materialize
 from tessera.sources import tables
 
 # ---------------------------------------------------------------- cleaning
@@ -327,5 +328,5 @@ def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
 def idf_model(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed inverse document frequencies fitted on hashed counts, applied to every file."""
     from tessera.operators.hashing import hashed_counts, hashed_idf
-    corpus = code_corpus(spark, folder)
-    return hashed_idf(hashed_counts(corpus.tf), corpus.n_docs)
+    corpus = code_corpus(spark, folder).counted_once()
+    return hashed_idf(materialize(hashed_counts(corpus.tf), "hashed-counts"), corpus.n_docs)
