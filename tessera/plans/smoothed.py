@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.operators import terms as TM
 from tessera.operators import weights as W
+from tessera.session import materialize
 from tessera.sources import tables
 
 
@@ -33,7 +34,8 @@ def smoothed_tfidf_build(spark: SparkSession, folder: str) -> DataFrame:
     """(file_id, term, tf, df, weight) over all files and the whole vocabulary."""
     files = tables.source_files(spark, folder, ["file_id", "text"])
     reserved = tables.reserved_words(spark, folder, ["language"])
-    tf = TM.term_freq(smoothed_tokens(files, reserved))
+    # The texts are cut into terms once; both the weights and the document frequencies read these.
+    tf = materialize(TM.term_freq(smoothed_tokens(files, reserved)), "term-frequencies")
     idf = TM.with_idf(TM.doc_freq(tf), TM.document_count(files), smooth=True)
     return W.tfidf_raw(tf, idf)
 
