@@ -70,3 +70,15 @@ def test_a_piece_gives_back_only_the_rows_it_has_cells_in():
     places, total = svd.piece_product(np.array([900, 7, 900]), np.array([0, 2, 3]), np.array([1.0, 2.0, -1.0]), rows)
     assert places.tolist() == [7, 900]
     assert total.tolist() == [(2 * rows[2]).tolist(), (rows[0] - rows[3]).tolist()]
+
+
+def test_sums_of_many_cells_and_factors_from_squares():
+    rng = np.random.default_rng(6)
+    at, of, w = rng.integers(0, 40, 1_000) * 7, rng.integers(0, 30, 1_000), rng.standard_normal(1_000)
+    at[:300] = 14  # more cells of one row than are multiplied at once
+    rows, a = rng.standard_normal((30, 5)), np.zeros((280, 30))
+    np.add.at(a, (at, of), w)
+    places, total = svd.piece_product(at, of, w, rows)
+    assert places.tolist() == sorted(set(at.tolist())) and np.abs(total - (a @ rows)[places]).max() < 1e-12
+    r = svd.root_of_squares(total.T @ total)
+    assert np.abs(np.linalg.svd(r)[1] / np.linalg.svd(total)[1] - 1).max() < 1e-12
