@@ -6,6 +6,7 @@ import pytest
 from oracle import duck
 from tessera.jobs import lsa, streams, terms
 from tessera.jobs.sql_blocks import CLEAN_CTE, TERMS_CTE, with_ctes
+from tessera.plans.corpus import CodeCorpus
 
 TOL = 1e-6
 
@@ -228,3 +229,14 @@ def test_concepts_by_month(spark, sf001, dense):
         if r["concept"] in apart:
             want = ((u * s)[here, r["concept"] - 1] ** 2).sum() / sum(mass[d] for d in docs[here].tolist())
             assert abs(r["share"] - want) < 1e-4 * want + 1e-6
+
+
+def test_jobs_on_a_built_model_do_not_cut_the_files_into_terms_again(spark, sf001, monkeypatch):
+    lsa.model(spark, sf001)
+
+    def again(self):
+        raise AssertionError("term frequencies are counted again")
+
+    monkeypatch.setattr(CodeCorpus, "counted_once", again)
+    assert lsa.monthly_concept_trend(spark, sf001).count() > 0
+    assert lsa.concept_count_choice(spark, sf001).count() > 0
